@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from stockroom.operators import approximate, components, purchasing, quality, reports, stock_analysis
 from stockroom.operators.suppliers import conform_supplier_names as conform_names
+from stockroom.operators import constraints
+from stockroom.plans import load
 from stockroom.plans.star import Star
 from stockroom.session import tune
 from stockroom.sources.landing import RECEIVED, read_landing
@@ -312,4 +314,31 @@ def supplier_brand_components(spark: SparkSession, root: str) -> DataFrame:
     return components.supplier_brand_components(star(spark, root).products)
 
 
+# -- writing the star schema, extracts and reports ------------------------------------------
+def load_star_schema(spark: SparkSession, root: str, database: str = "stockroom", on_error: str = "quarantine"):
+    return load.load_star_schema(star(spark, root), database, on_error)
+
+
+def load_audit(spark: SparkSession, root: str) -> DataFrame:
+    return load.load_audit(star(spark, root))
+
+
+def star_constraint_check(spark: SparkSession, root: str, database: str = "stockroom") -> DataFrame:
+    """Load the star schema, then check the stored tables against their declared rules."""
+    load.load_star_schema(star(spark, root), database)
+    return constraints.star_constraint_check(load.read_star(spark, database))
+
+
+def export_wide_extracts(spark: SparkSession, root: str, database: str = "stockroom") -> DataFrame:
+    return load.export_wide_extracts(star(spark, root), database)
+
+
+def register_external_tables(spark: SparkSession, root: str, database: str = "stockroom") -> DataFrame:
+    return load.register_external_tables(star(spark, root), database)
+
+
+def publish_reports(spark: SparkSession, root: str, database: str = "stockroom_reports") -> DataFrame:
+    return load.publish_reports(star(spark, root), database)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "DataFrame", "SparkSession"}]

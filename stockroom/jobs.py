@@ -9,13 +9,15 @@ stock location) and jobs whose purpose is to write tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.operators import approximate, components, purchasing, quality, reports, stock_analysis
 from stockroom.operators.suppliers import conform_supplier_names as conform_names
 from stockroom.operators import constraints
-from stockroom.plans import load
+from stockroom.plans import incremental, load
 from stockroom.plans.star import Star
 from stockroom.session import tune
 from stockroom.sources.landing import RECEIVED, read_landing
@@ -341,4 +343,42 @@ def publish_reports(spark: SparkSession, root: str, database: str = "stockroom_r
     return load.publish_reports(star(spark, root), database)
 
 
+# -- incremental loads -------------------------------------------------------------------------
+def delivery_months(feed_files: DataFrame) -> list:
+    """Month ends covering the deliveries, one batch boundary per month (a handful of values)."""
+    months = feed_files.select(F.date_trunc("month", "delivered_at").alias("m")).distinct().orderBy("m").collect()
+    return [F.add_months(F.lit(r["m"]), 1) for r in months]
+
+
+def _fresh_database(prefix: str) -> str:
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def append_stock_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Apply product deliveries month by month to a new stored stock fact, then return it."""
+    s = star(spark, root)
+    database = _fresh_database("stockroom_incremental")
+    for boundary in delivery_months(s.landing.feed_files):
+        up_to = spark.range(1).select(boundary.cast("timestamp_ntz")).first()[0]
+        incremental.append_stock_deliveries(
+            spark, s.landing.feed_files, s.landing.product_snapshots, s.masters, up_to, database
+        )
+    return incremental.stored_stock(spark, database)
+
+
+def upsert_dim_product(spark: SparkSession, root: str) -> DataFrame:
+    """Merge product deliveries month by month into a new stored product dimension, then return it."""
+    s = star(spark, root)
+    database = _fresh_database("stockroom_incremental")
+    for boundary in delivery_months(s.landing.feed_files):
+        up_to = spark.range(1).select(boundary.cast("timestamp_ntz")).first()[0]
+        incremental.upsert_dim_product(
+            spark, s.landing.feed_files, s.landing.product_snapshots, s.masters, up_to, database
+        )
+    return spark.table(f"{database}.dim_product").select(
+        "SKU", "ProductKey", "SupplierName", "ProductName", "ProductType", "Brand", "CostPrice", "RetailPrice",
+        "MinStockLevel", "IsActive", "LastSnapshotDate",
+    )
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "DataFrame", "SparkSession"}]

@@ -14,7 +14,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.operators import approximate, components, purchasing, quality, reports, stock_analysis
+from stockroom.operators import (
+    approximate,
+    components,
+    forecasting,
+    purchasing,
+    quality,
+    reports,
+    stock_analysis,
+)
 from stockroom.operators.suppliers import conform_supplier_names as conform_names
 from stockroom.operators import constraints
 from stockroom.plans import incremental, load
@@ -381,4 +389,23 @@ def upsert_dim_product(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# -- learned estimates ---------------------------------------------------------------------------
+def lead_time_prediction(spark: SparkSession, root: str) -> DataFrame:
+    return forecasting.lead_time_prediction(star(spark, root).received_po)
+
+
+def short_delivery_risk(spark: SparkSession, root: str) -> DataFrame:
+    s = star(spark, root)
+    open_items = purchasing.open_purchase_orders(s.sent_po, s.received_po, latest_business_date(s))
+    return forecasting.short_delivery_risk(open_items, s.received_po)
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecasting.demand_forecast(star(spark, root).daily_stock)
+
+
+def product_velocity_segments(spark: SparkSession, root: str) -> DataFrame:
+    return forecasting.product_velocity_segments(star(spark, root).daily_stock)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "DataFrame", "SparkSession"}]

@@ -28,7 +28,10 @@ SENT_PO_COLUMNS = (
     "SentDate", "WeekOfYear", "MonthName", "CalendarYear", "SKU", "ProductName", "ProductType", "Brand",
     "SupplierName", "LocationName", "PurchaseOrderCode", "OrderedQty",
 )
-DIM_DATE_COLUMNS = tuple(calendar_columns("d").keys())
+DIM_DATE_COLUMNS = (
+    "DateKey", "FullDate", "DateName", "DayOfWeek", "DayNameOfWeek", "DayOfYear", "WeekOfYear", "MonthName",
+    "MonthOfYear", "CalendarQuarter", "CalendarYear",
+)
 
 
 def below_min_flag(level: str = "CurrentStockLevel", minimum: str = "MinStockLevel"):

@@ -27,8 +27,8 @@ from stockroom.sources.text import write_extract, write_report
 # How each fact table is partitioned on disk: stock by day, orders by month.
 PARTITIONING = {
     "fact_daily_stock": ("DateKey", None),
-    "fact_sent_purchase_orders": ("SentMonth", (F.col("SentDateKey") / 100).cast("int")),
-    "fact_received_purchase_orders": ("ReceivedMonth", (F.col("ReceivedDateKey") / 100).cast("int")),
+    "fact_sent_purchase_orders": ("SentMonth", "SentDateKey"),
+    "fact_received_purchase_orders": ("ReceivedMonth", "ReceivedDateKey"),
 }
 DECLARED_COLUMNS = {
     "fact_daily_stock": FACT_DAILY_STOCK_COLUMNS,
@@ -145,9 +145,9 @@ def write_star_table(df: DataFrame, database: str, name: str) -> None:
     writer_df = df
     partition = PARTITIONING.get(name)
     if partition:
-        column, expr = partition
-        if expr is not None:
-            writer_df = writer_df.withColumn(column, expr)
+        column, day_key = partition
+        if day_key is not None:
+            writer_df = writer_df.withColumn(column, (F.col(day_key) / 100).cast("int"))
         writer_df.write.mode("overwrite").partitionBy(column).saveAsTable(table_name(database, name))
     else:
         writer_df.write.mode("overwrite").saveAsTable(table_name(database, name))

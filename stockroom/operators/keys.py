@@ -54,11 +54,6 @@ def assign_keys(
     return numbered.select(key, *[c for c in df.columns if c != key])
 
 
-def next_key_start(table: DataFrame, key: str) -> Column:
-    """The largest stored key, or 0 for an empty table, as a scalar column."""
-    return F.coalesce(F.lit(table.agg(F.max(key)).first()[0]), F.lit(0)).cast("bigint")
-
-
 def running_total(df: DataFrame, value: str, order_by: Sequence[str | Column], out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` over all rows up to and including this one in ``order_by`` order.
 

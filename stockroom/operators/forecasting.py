@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stockroom.operators import reports
 from stockroom.operators.stock_analysis import stock_daily_movement
+from stockroom.session import checkpoint_dir
 
 # Receipts sent before this date train the lead-time model; the rest are scored.
 LEAD_TIME_CUTOFF = dt.date(2024, 1, 1)
@@ -111,7 +112,10 @@ def product_velocity_segments(stock: DataFrame, k: int = 4, seed: int = 7) -> Da
         F.coalesce(F.stddev_samp("Change"), F.lit(0.0)).alias("Volatility"),
     )
     zeros = stock.groupBy("SKU").agg(F.avg((F.col("CurrentStockLevel") == 0).cast("double")).alias("StockoutShare"))
-    features = behaviour.join(zeros, "SKU").na.fill(0.0)
+    # One row per product: fixed once with a reliable checkpoint, so the
+    # scaler and every k-means pass read it instead of recomputing the feed.
+    checkpoint_dir(stock.sparkSession)
+    features = behaviour.join(zeros, "SKU").na.fill(0.0).checkpoint(eager=True)
     assembled = VectorAssembler(
         inputCols=["DeclineRate", "Volatility", "StockoutShare"], outputCol="_raw"
     ).transform(features)

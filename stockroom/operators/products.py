@@ -152,7 +152,12 @@ def clean_product_snapshots(product_rows: DataFrame, masters: DataFrame) -> Snap
         "duplicate_key": F.col(RAW + "sku").isNotNull() & (F.count(F.lit(1)).over(same_key) > 1),
     }
     checked = typed.withColumn("Rules", rule_list(rules))
-    accepted = checked.filter(F.size("Rules") == 0).select(*SNAPSHOT_COLUMNS, "file_id", "delivered_at")
+    # An accepted SKU is the raw text itself (the text NULL is rejected), so the
+    # raw column is kept under the cleaned name: the planner then knows the
+    # lines are already partitioned by SKU and later groupings and joins on SKU
+    # need no further shuffle.
+    kept = [F.col(RAW + "sku").alias("SKU") if c == "SKU" else F.col(c) for c in SNAPSHOT_COLUMNS]
+    accepted = checked.filter(F.size("Rules") == 0).select(*kept, "file_id", "delivered_at")
     rejects = checked.filter(F.size("Rules") > 0).select(
         F.col("file_id").alias("FileId"),
         "SnapshotDate",

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.calendar import week_of_year, year_month
@@ -35,11 +35,32 @@ def date_value(value: dt.date | str | Column) -> Column:
     return value if isinstance(value, Column) else F.lit(value).cast("date")
 
 
-def snapshot(stock: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+def snapshot(stock: DataFrame, as_of: dt.date | str | Column | None = None) -> DataFrame:
     """The daily-stock rows of one date, latest by default."""
     return stock.filter(F.col("FullDate") == as_of_date(stock, "FullDate", as_of))
 
 
+def latest_groups(daily: DataFrame, date_col: str = "FullDate") -> DataFrame:
+    """Rows of the latest date from a result already totalled per (date, group).
+
+    The window spans the whole input, which is bounded by dates x groups
+    (never fact lines), so one task handles it.
+    """
+    latest = F.max(date_col).over(Window.partitionBy())
+    return daily.withColumn("_latest", latest).filter(F.col(date_col) == F.col("_latest")).drop("_latest", date_col)
+
+
+def snapshot_totals(stock: DataFrame, keys: list[str], as_of=None) -> DataFrame:
+    """Stock measures per group on one date, latest by default, in one pass over the view.
+
+    For the latest date the rows are first totalled per (date, group), which
+    Spark combines map-side, and the latest date is picked from that small result.
+    """
+    if as_of is not None:
+        return snapshot(stock, as_of).groupBy(*keys).agg(*stock_measures())
+    return latest_groups(stock.groupBy("FullDate", *keys).agg(*stock_measures()))
+
+
 def trailing_months(df: DataFrame, date_col: str, last_months: int | None, as_of=None) -> DataFrame:
     """Rows after as_of minus n calendar months, up to as_of; all rows when n is None."""
     if last_months is None:
@@ -129,12 +150,7 @@ def weekly_low_stock_summary(stock: DataFrame) -> DataFrame:
 
 
 def _stock_by(stock: DataFrame, key: str, as_of) -> DataFrame:
-    return (
-        snapshot(stock, as_of)
-        .groupBy(key)
-        .agg(*stock_measures())
-        .orderBy(F.desc("TotalRetailValue"), key)
-    )
+    return snapshot_totals(stock, [key], as_of).orderBy(F.desc("TotalRetailValue"), key)
 
 
 def stock_by_brand(stock: DataFrame, as_of=None) -> DataFrame:
@@ -161,11 +177,8 @@ def stock_below_min(stock: DataFrame, as_of=None) -> DataFrame:
 
 
 def stock_value_by_type_supplier(stock: DataFrame, as_of=None) -> DataFrame:
-    measures = stock_measures()
     return (
-        snapshot(stock, as_of)
-        .groupBy("ProductType", "SupplierName")
-        .agg(*measures)
+        snapshot_totals(stock, ["ProductType", "SupplierName"], as_of)
         .select("ProductType", "SupplierName", "TotalCostValue", "TotalRetailValue", "TotalUnits", "ProductLines")
         .orderBy("ProductType", F.desc("TotalRetailValue"), "SupplierName")
     )

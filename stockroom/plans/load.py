@@ -165,14 +165,17 @@ def read_star(spark: SparkSession, database: str = "stockroom") -> dict[str, Dat
 
 
 def load_audit(star: Star) -> DataFrame:
-    """Exact row counts of the seven star tables and three wide views, as one lazy result.
+    """Exact row counts of the seven star tables and three wide views.
 
-    Surrogate keys do not change a count, so the counts are taken before
-    keys are numbered.
+    Surrogate keys do not change a count, so the counts are taken before keys
+    are numbered. The cleaned product and order lines feed several of the
+    counted tables, so they are persisted while the counts run and released
+    afterwards; only the ten counts reach the driver.
     """
+    spark = star.landing.feed_files.sparkSession
     counted = {
         "dim_date": star.dim_date,
-        "dim_supplier": star.supplier_build.dimension.drop("SupplierKey"),
+        "dim_supplier": star.supplier_rows_accepted,
         "dim_location": star.locations,
         "dim_product": star.products,
         "fact_daily_stock": star.stock,
@@ -182,11 +185,15 @@ def load_audit(star: Star) -> DataFrame:
         "received_po": star.received_po,
         "sent_po": star.sent_po,
     }
-    parts = [df.agg(F.count(F.lit(1)).alias("Rows")).select(F.lit(name).alias("Name"), "Rows") for name, df in counted.items()]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    shared = [star.accepted_snapshots, star.sent.accepted, star.received.accepted]
+    for df in shared:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = [(name, df.count()) for name, df in counted.items()]
+    finally:
+        for df in shared:
+            df.unpersist()
+    return spark.createDataFrame(rows, "Name string, Rows bigint")
 
 
 def export_wide_extracts(star: Star, database: str = "stockroom") -> DataFrame:

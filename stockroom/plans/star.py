@@ -94,6 +94,11 @@ class Star:
     def supplier_build(self):
         return build_dim_supplier(self.supplier_rows)
 
+    @cached_property
+    def supplier_rows_accepted(self) -> DataFrame:
+        """Accepted suppliers without keys."""
+        return build_dim_supplier(self.supplier_rows, with_keys=False).dimension
+
     @cached_property
     def dim_supplier(self) -> DataFrame:
         return self.supplier_build.dimension

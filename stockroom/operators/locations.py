@@ -29,9 +29,8 @@ def build_dim_location(outlets: DataFrame, with_keys: bool = True) -> LocationBu
         F.col("country").alias("Country"),
     )
     rules = {
-        "required": F.col("LocationName").isNull() | (F.col("LocationName") == "") | F.col("LocationType").isNull(),
-        "length": too_long("LocationName", 100) | too_long("LocationType", 50) | too_long("City", 50)
-        | too_long("Country", 50),
+        "required": F.col("LocationName").isNull() | (F.col("LocationName") == ""),
+        "length": too_long("LocationName", 100) | too_long("LocationType", 50),
     }
     checked = cleaned.withColumn("Rules", rule_list(rules))
     accepted = checked.filter(F.size("Rules") == 0).drop("Rules")

@@ -24,17 +24,19 @@ masters AS (
   ) GROUP BY lower(n)
 ),
 locations AS (
-  SELECT rtrim(outlet_name) AS loc_name FROM outlet_list
-  WHERE rtrim(outlet_name) <> '' AND length(rtrim(outlet_name)) <= 100 AND outlet_type IS NOT NULL
-    AND length(outlet_type) <= 50 AND coalesce(length(city), 0) <= 50 AND coalesce(length(country), 0) <= 50
+  SELECT rtrim(outlet_name) AS loc_name, outlet_type, city, country,
+         row_number() OVER (ORDER BY rtrim(outlet_name)) AS LocationKey
+  FROM outlet_list
+  WHERE rtrim(outlet_name) <> '' AND length(rtrim(outlet_name)) <= 100 AND coalesce(length(outlet_type), 0) <= 50
 ),
 stock_location AS (SELECT loc_name FROM locations WHERE loc_name LIKE '%Central Warehouse'),
 p_lines AS (
-  SELECT DISTINCT e.business_date AS snap, p.sku, p.product_name, p.description, p.condition, p.product_type,
+  SELECT e.business_date AS snap, p.sku, p.product_name, p.description, p.condition, p.product_type,
          p.brand, p.supplier_name, p.tags, p.cost_price, p.retail_price, p.current_stock_level,
-         p.date_created_at, p.date_discontinued_at, p.is_active
+         p.date_created_at, p.date_discontinued_at, p.is_active, min(p.file_id) AS file_id
   FROM product_snapshots p JOIN eff e ON p.file_id = e.file_id AND e.feed_kind = 'products'
   WHERE p.sku IS DISTINCT FROM 'SKU'
+  GROUP BY ALL
 ),
 p_typed AS (
   SELECT l.*,
@@ -97,7 +99,8 @@ daily_stock AS (
   FROM accepted a JOIN products p ON a.SKU = p.SKU
 ),
 sent_t AS (
-  SELECT rtrim(s.purchase_order_code) AS code, s.product_sku, s.supplier_name, trim(s.destination_outlet) AS outlet,
+  SELECT s.file_id, e.business_date, rtrim(s.purchase_order_code) AS code, s.product_sku, s.supplier_name,
+         trim(s.destination_outlet) AS outlet, s.sent_date AS raw_sent, s.ordered_qty AS raw_ordered,
          p.SKU AS psku, p.ProductName, p.ProductType, p.Brand, m.master_name, l.loc_name,
          CASE WHEN regexp_full_match(s.sent_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
               THEN CAST(try_strptime(s.sent_date, '%d/%m/%Y') AS DATE) END AS sent,
@@ -109,16 +112,22 @@ sent_t AS (
   LEFT JOIN locations l ON trim(s.destination_outlet) = l.loc_name
   WHERE s.purchase_order_code IS DISTINCT FROM 'PurchaseOrderCode'
 ),
+sent_ok AS (
+  SELECT * FROM sent_t
+  WHERE coalesce(code, '') <> '' AND length(code) <= 100 AND psku IS NOT NULL AND master_name IS NOT NULL
+    AND loc_name IS NOT NULL AND sent IS NOT NULL AND ordered > 0
+),
 sent_po AS (
   SELECT sent AS SentDate, CAST(week(sent + INTERVAL 1 DAY) AS INTEGER) AS WeekOfYear, monthname(sent) AS MonthName,
          CAST(year(sent) AS INTEGER) AS CalendarYear, psku AS SKU, ProductName, ProductType, Brand,
          master_name AS SupplierName, loc_name AS LocationName, code AS PurchaseOrderCode, ordered AS OrderedQty
-  FROM sent_t
-  WHERE coalesce(code, '') <> '' AND length(code) <= 100 AND psku IS NOT NULL AND master_name IS NOT NULL
-    AND loc_name IS NOT NULL AND sent IS NOT NULL AND ordered > 0
+  FROM sent_ok
 ),
 received_t AS (
-  SELECT rtrim(r.purchase_order_code) AS code, p.SKU AS psku, p.ProductName, p.ProductType, p.Brand,
+  SELECT r.file_id, e.business_date, rtrim(r.purchase_order_code) AS code, p.SKU AS psku, p.ProductName,
+         p.ProductType, p.Brand, r.product_sku, r.supplier_name, trim(r.destination_outlet_id) AS outlet,
+         r.sent_date AS raw_sent, r.received_date AS raw_received, r.ordered_qty AS raw_ordered,
+         r.received_qty AS raw_received_qty,
          m.master_name, l.loc_name,
          CASE WHEN regexp_full_match(r.sent_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
               THEN CAST(try_strptime(r.sent_date, '%d/%m/%Y') AS DATE) END AS sent,
@@ -134,15 +143,44 @@ received_t AS (
   LEFT JOIN locations l ON trim(r.destination_outlet_id) = l.loc_name
   WHERE r.purchase_order_code IS DISTINCT FROM 'PurchaseOrderCode'
 ),
+received_ok AS (
+  SELECT * FROM received_t
+  WHERE coalesce(code, '') <> '' AND length(code) <= 100 AND psku IS NOT NULL AND master_name IS NOT NULL
+    AND loc_name IS NOT NULL AND sent IS NOT NULL AND received IS NOT NULL AND ordered IS NOT NULL
+    AND got IS NOT NULL AND received >= sent
+),
 received_po AS (
   SELECT sent AS SentDate, received AS ReceivedDate, psku AS SKU, ProductName, ProductType, Brand,
          master_name AS SupplierName, loc_name AS LocationName, code AS PurchaseOrderCode,
          ordered AS OrderedQty, got AS ReceivedQty, CAST(ordered - got AS INTEGER) AS UnfulfilledQty,
          CAST(received - sent AS INTEGER) AS LeadTimeDays
-  FROM received_t
-  WHERE coalesce(code, '') <> '' AND length(code) <= 100 AND psku IS NOT NULL AND master_name IS NOT NULL
-    AND loc_name IS NOT NULL AND sent IS NOT NULL AND received IS NOT NULL AND ordered IS NOT NULL
-    AND got IS NOT NULL AND received >= sent
+  FROM received_ok
+),
+suppliers_clean AS (
+  SELECT DISTINCT nullif(trim(s.supplier_name), 'NULL') AS SupplierName, nullif(trim(s.description), 'NULL') AS Description,
+    nullif(trim(s.phone), 'NULL') AS Phone, nullif(trim(s.email), 'NULL') AS Email, nullif(trim(s.fax), 'NULL') AS Fax,
+    nullif(trim(s.first_line_address), 'NULL') AS Address, nullif(trim(s.post_code), 'NULL') AS PostCode,
+    nullif(trim(s.city), 'NULL') AS City, nullif(trim(s.country_id), 'NULL') AS Country
+  FROM supplier_feed s JOIN eff e ON s.file_id = e.file_id AND e.feed_kind = 'suppliers'
+),
+dim_supplier AS (
+  SELECT row_number() OVER (ORDER BY SupplierName) AS SupplierKey, * EXCLUDE (same_name) FROM (
+    SELECT *, count(*) OVER (PARTITION BY SupplierName) AS same_name FROM suppliers_clean
+  ) WHERE coalesce(SupplierName, '') <> '' AND same_name = 1
+    AND length(SupplierName) <= 100 AND coalesce(length(Description), 0) <= 255 AND coalesce(length(Phone), 0) <= 20
+    AND coalesce(length(Email), 0) <= 100 AND coalesce(length(Fax), 0) <= 20 AND coalesce(length(Address), 0) <= 255
+    AND coalesce(length(PostCode), 0) <= 10 AND coalesce(length(City), 0) <= 50 AND coalesce(length(Country), 0) <= 50
+),
+dim_product AS (
+  SELECT row_number() OVER (ORDER BY a.SKU) AS ProductKey, d.SupplierKey, a.SKU, a.ProductName, a.Description,
+    a.Condition, a.ProductType, a.Brand, a.Tags, a.CostPrice, a.RetailPrice, 2 AS MinStockLevel, a.IsActive,
+    a.DateCreatedAt, a.DateDiscontinuedAt
+  FROM (SELECT * FROM accepted QUALIFY row_number() OVER (PARTITION BY SKU ORDER BY SnapshotDate DESC) = 1) a
+  LEFT JOIN dim_supplier d ON a.SupplierName = d.SupplierName
+),
+fact_dates AS (
+  SELECT SnapshotDate AS d FROM accepted UNION SELECT SentDate FROM sent_po
+  UNION SELECT SentDate FROM received_po UNION SELECT ReceivedDate FROM received_po
 )
 """
 
@@ -312,6 +350,188 @@ SELECT CAST(d AS DATE) AS MissingDate FROM range(
   INTERVAL 1 DAY) t(d)
 WHERE CAST(d AS DATE) NOT IN (SELECT business_date FROM feed_files WHERE feed_kind = 'products')"""
 
+_DATE_KEY = "CAST(year({d}) * 10000 + month({d}) * 100 + day({d}) AS INTEGER)"
+
+BUILD_DIM_SUPPLIER_SQL = _over_views("SELECT * FROM dim_supplier")
+BUILD_DIM_LOCATION_SQL = _over_views(
+    """SELECT LocationKey, loc_name AS LocationName, outlet_type AS LocationType, city AS City, country AS Country
+  FROM locations"""
+)
+BUILD_DIM_PRODUCT_SQL = _over_views("SELECT * FROM dim_product")
+BUILD_DIM_DATE_SQL = _over_views(
+    f"""SELECT {_DATE_KEY.format(d="d")} AS DateKey, d AS FullDate, strftime(d, '%Y/%m/%d') AS DateName,
+  CAST(dayofweek(d) + 1 AS INTEGER) AS DayOfWeek, dayname(d) AS DayNameOfWeek, CAST(dayofyear(d) AS INTEGER) AS DayOfYear,
+  CAST(week(d + INTERVAL 1 DAY) AS INTEGER) AS WeekOfYear, monthname(d) AS MonthName,
+  CAST(month(d) AS INTEGER) AS MonthOfYear, CAST(quarter(d) AS INTEGER) AS CalendarQuarter,
+  CAST(year(d) AS INTEGER) AS CalendarYear FROM fact_dates"""
+)
+BUILD_FACT_DAILY_STOCK_SQL = _over_views(
+    f"""SELECT row_number() OVER (ORDER BY DateKey, ProductKey) AS StockFactKey, * FROM (
+  SELECT {_DATE_KEY.format(d="a.SnapshotDate")} AS DateKey, p.ProductKey, p.SupplierKey,
+    (SELECT LocationKey FROM locations WHERE loc_name = (SELECT loc_name FROM stock_location)) AS LocationKey,
+    a.CurrentStockLevel, a.CostPrice, a.RetailPrice,
+    CAST(a.CurrentStockLevel * a.CostPrice AS DECIMAL(21,2)) AS StockValueAtCost,
+    CAST(a.CurrentStockLevel * a.RetailPrice AS DECIMAL(21,2)) AS StockValueAtRetail
+  FROM accepted a JOIN dim_product p ON a.SKU = p.SKU)"""
+)
+BUILD_FACT_SENT_ORDERS_SQL = _over_views(
+    f"""SELECT row_number() OVER (ORDER BY SentDateKey, ProductKey, SupplierKey, LocationKey, PurchaseOrderCode,
+  OrderedQty) AS SentPOFactKey, * FROM (
+  SELECT {_DATE_KEY.format(d="s.SentDate")} AS SentDateKey, p.ProductKey, d.SupplierKey, l.LocationKey,
+    s.PurchaseOrderCode, s.OrderedQty
+  FROM sent_po s JOIN dim_product p ON s.SKU = p.SKU LEFT JOIN dim_supplier d ON s.SupplierName = d.SupplierName
+  JOIN locations l ON s.LocationName = l.loc_name)"""
+)
+BUILD_FACT_RECEIVED_ORDERS_SQL = _over_views(
+    f"""SELECT row_number() OVER (ORDER BY SentDateKey, ReceivedDateKey, ProductKey, SupplierKey, LocationKey,
+  PurchaseOrderCode, OrderedQty, ReceivedQty, UnfulfilledQty, LeadTimeDays) AS ReceivedPOFactKey, * FROM (
+  SELECT {_DATE_KEY.format(d="r.SentDate")} AS SentDateKey, {_DATE_KEY.format(d="r.ReceivedDate")} AS ReceivedDateKey,
+    p.ProductKey, d.SupplierKey, l.LocationKey, r.PurchaseOrderCode, r.OrderedQty, r.ReceivedQty,
+    r.UnfulfilledQty, r.LeadTimeDays
+  FROM received_po r JOIN dim_product p ON r.SKU = p.SKU LEFT JOIN dim_supplier d ON r.SupplierName = d.SupplierName
+  JOIN locations l ON r.LocationName = l.loc_name)"""
+)
+CONFORM_SUPPLIER_NAMES_SQL = _over_views(
+    """, raw AS (
+    SELECT p.supplier_name FROM product_snapshots p JOIN eff e ON p.file_id = e.file_id AND e.feed_kind = 'products'
+    UNION ALL SELECT s.supplier_name FROM sent_order_lines s
+      JOIN eff e ON s.file_id = e.file_id AND e.feed_kind = 'sent_orders'
+    UNION ALL SELECT r.supplier_name FROM received_order_lines r
+      JOIN eff e ON r.file_id = e.file_id AND e.feed_kind = 'received_orders')
+  SELECT raw.supplier_name AS RawName, m.master_name AS SupplierName, CAST(count(*) AS BIGINT) AS Occurrences
+  FROM raw LEFT JOIN masters m ON lower(trim(raw.supplier_name)) = m.mkey
+  WHERE raw.supplier_name IS NOT NULL AND raw.supplier_name <> 'SupplierName'
+  GROUP BY raw.supplier_name, m.master_name"""
+)
+
+
+def _duplicates(table: str, columns: str, header_column: str, header: str) -> str:
+    return f"""SELECT file_id, sum(n) AS lines,
+      sum(CASE WHEN {header_column} IS NOT DISTINCT FROM '{header}' THEN n ELSE 0 END) AS headers,
+      sum(CASE WHEN {header_column} IS NOT DISTINCT FROM '{header}' THEN 0 ELSE n - 1 END) AS repeats
+    FROM (SELECT file_id, {columns}, count(*) AS n FROM {table} GROUP BY ALL) GROUP BY file_id"""
+
+
+DUPLICATE_FEED_LINES_SQL = f"""
+WITH counts AS (
+  {_duplicates("product_snapshots", "sku, product_name, description, condition, product_type, brand, supplier_name, "
+               "tags, cost_price, retail_price, current_stock_level, date_created_at, date_discontinued_at, is_active",
+               "sku", "SKU")}
+  UNION ALL {_duplicates("supplier_feed", "supplier_name, description, phone, email, fax, first_line_address, "
+                         "post_code, city, state, country_id", "supplier_name", "SupplierName")}
+  UNION ALL {_duplicates("sent_order_lines", "purchase_order_code, product_sku, supplier_name, destination_outlet, "
+                         "sent_date, ordered_qty", "purchase_order_code", "PurchaseOrderCode")}
+  UNION ALL {_duplicates("received_order_lines", "purchase_order_code, product_sku, supplier_name, "
+                         "destination_outlet_id, sent_date, received_date, received_qty, ordered_qty",
+                         "purchase_order_code", "PurchaseOrderCode")}
+)
+SELECT c.file_id AS FileId, f.feed_kind AS FeedKind, f.file_name AS FileName, CAST(c.lines AS BIGINT) AS Lines,
+  CAST(c.headers AS BIGINT) AS HeaderLines, CAST(c.repeats AS BIGINT) AS RepeatedLines
+FROM counts c JOIN feed_files f ON c.file_id = f.file_id"""
+SUPPLIER_FILL_RATE_RANKING_SQL = _over_views(
+    """, t AS (SELECT SupplierName, CAST(sum(OrderedQty) AS BIGINT) AS TotalOrdered,
+                  CAST(sum(ReceivedQty) AS BIGINT) AS TotalReceived FROM received_po GROUP BY SupplierName)
+  SELECT *, CASE WHEN TotalOrdered <> 0 THEN CAST(TotalReceived AS DOUBLE) / TotalOrdered END AS FillRate,
+    CAST(dense_rank() OVER (ORDER BY CASE WHEN TotalOrdered <> 0 THEN CAST(TotalReceived AS DOUBLE) / TotalOrdered END
+                            DESC NULLS LAST) AS INTEGER) AS FillRank
+  FROM t"""
+)
+OPEN_PURCHASE_ORDERS_SQL = _over_views(
+    """, cutoff_day AS (SELECT max(business_date) AS d FROM feed_files),
+  o AS (SELECT PurchaseOrderCode, SKU, min(SentDate) AS SentDate, CAST(sum(OrderedQty) AS BIGINT) AS OrderedQty,
+               arg_min(SupplierName, (SentDate, SupplierName, LocationName)) AS SupplierName,
+               arg_min(LocationName, (SentDate, SupplierName, LocationName)) AS LocationName
+        FROM sent_po WHERE SentDate <= (SELECT d FROM cutoff_day) GROUP BY PurchaseOrderCode, SKU),
+  g AS (SELECT PurchaseOrderCode, SKU, CAST(sum(ReceivedQty) AS BIGINT) AS q FROM received_po
+        WHERE ReceivedDate <= (SELECT d FROM cutoff_day) GROUP BY PurchaseOrderCode, SKU)
+  SELECT o.PurchaseOrderCode, o.SKU, o.SupplierName, o.LocationName, o.SentDate, o.OrderedQty,
+    coalesce(g.q, 0) AS ReceivedQty, o.OrderedQty - coalesce(g.q, 0) AS OutstandingQty,
+    CAST((SELECT d FROM cutoff_day) - o.SentDate AS INTEGER) AS AgeDays
+  FROM o LEFT JOIN g USING (PurchaseOrderCode, SKU) WHERE o.OrderedQty - coalesce(g.q, 0) > 0"""
+)
+LATE_REPORTED_ORDER_LINES_SQL = _over_views(
+    """SELECT 'sent' AS Feed, file_id AS FileId, code AS PurchaseOrderCode, psku AS SKU, sent AS LineDate,
+    business_date AS FileDate, CAST(business_date - sent AS INTEGER) AS DaysLate FROM sent_ok WHERE business_date > sent
+  UNION ALL
+  SELECT 'received', file_id, code, psku, received, business_date, CAST(business_date - received AS INTEGER)
+  FROM received_ok WHERE business_date > received"""
+)
+STOCK_VALUE_TREND_WEEKLY_SQL = _over_views(
+    f""", daily AS (SELECT CalendarYear, WeekOfYear, FullDate, {_STOCK} FROM daily_stock
+                  GROUP BY CalendarYear, WeekOfYear, FullDate)
+  SELECT CalendarYear, WeekOfYear, FullDate AS LastDate, TotalUnits, TotalCostValue, TotalRetailValue, ProductLines
+  FROM daily QUALIFY row_number() OVER (PARTITION BY CalendarYear, WeekOfYear ORDER BY FullDate DESC) = 1"""
+)
+
+_BLANK = "coalesce(nullif(trim({c}), 'NULL'), '') = ''"
+PRODUCT_FEED_REJECTS_SQL = _over_views(
+    f""", ruled AS (
+  SELECT file_id, snap, sku, list_sort(list_filter([
+    CASE WHEN coalesce(c_sku, '') = '' OR coalesce(c_name, '') = '' OR coalesce(c_cond, '') = ''
+           OR coalesce(c_type, '') = '' OR coalesce(c_brand, '') = '' OR {_BLANK.format(c="cost_price")}
+           OR {_BLANK.format(c="retail_price")} OR {_BLANK.format(c="current_stock_level")} THEN 'required' END,
+    CASE WHEN c_active IS NULL OR (NOT {_BLANK.format(c="cost_price")} AND c_cost IS NULL)
+           OR (NOT {_BLANK.format(c="retail_price")} AND c_retail IS NULL)
+           OR (NOT {_BLANK.format(c="current_stock_level")} AND c_level IS NULL) THEN 'number' END,
+    CASE WHEN c_active NOT IN (0, 1) THEN 'flag' END,
+    CASE WHEN (nullif(date_created_at, 'NULL') IS NOT NULL AND date_created_at <> '01/01/1900' AND c_created IS NULL)
+           OR (nullif(date_discontinued_at, 'NULL') IS NOT NULL AND date_discontinued_at <> '01/01/1900'
+               AND c_discontinued IS NULL) THEN 'date' END,
+    CASE WHEN c_supplier IS NULL THEN 'supplier' END,
+    CASE WHEN length(c_sku) > 20 OR length(c_name) > 255 OR length(c_desc) > 255 OR length(c_cond) > 20
+           OR length(c_type) > 50 OR length(c_brand) > 50 OR length(c_tags) > 255 THEN 'length' END,
+    CASE WHEN sku IS NOT NULL AND same_key > 1 THEN 'duplicate_key' END
+  ], lambda x: x IS NOT NULL)) AS Rules
+  FROM p_typed)
+  SELECT file_id AS FileId, snap AS SnapshotDate, sku AS SKU, Rules FROM ruled WHERE len(Rules) > 0"""
+)
+
+
+def _order_rules(feed: str, extra: str) -> str:
+    return f"""list_sort(list_filter([
+    CASE WHEN coalesce(code, '') = '' OR coalesce(product_sku, '') = '' OR coalesce(supplier_name, '') = ''
+           OR coalesce(outlet, '') = '' OR {{blank_dates}} OR {{blank_quantities}} THEN 'required' END,
+    CASE WHEN length(code) > 100 THEN 'length' END,
+    CASE WHEN coalesce(product_sku, '') <> '' AND psku IS NULL THEN 'sku' END,
+    CASE WHEN coalesce(supplier_name, '') <> '' AND master_name IS NULL THEN 'supplier' END,
+    CASE WHEN coalesce(outlet, '') <> '' AND loc_name IS NULL THEN 'outlet' END,
+    {{date_rule}},
+    {{number_rule}},
+    {extra}
+  ], lambda x: x IS NOT NULL))"""
+
+
+def _blank(c: str) -> str:
+    return f"coalesce(trim({c}), '') = ''"
+
+
+_SENT_RULES = _order_rules("sent", "CASE WHEN ordered = 0 THEN 'quantity' END").format(
+    blank_dates=_blank("raw_sent"),
+    blank_quantities=_blank("raw_ordered"),
+    date_rule=f"CASE WHEN NOT {_blank('raw_sent')} AND sent IS NULL THEN 'date' END",
+    number_rule=f"CASE WHEN NOT {_blank('raw_ordered')} AND ordered IS NULL THEN 'number' END",
+)
+_RECEIVED_RULES = _order_rules("received", "CASE WHEN received < sent THEN 'lead_time' END").format(
+    blank_dates=f"{_blank('raw_sent')} OR {_blank('raw_received')}",
+    blank_quantities=f"{_blank('raw_ordered')} OR {_blank('raw_received_qty')}",
+    date_rule=(
+        f"CASE WHEN (NOT {_blank('raw_sent')} AND sent IS NULL) OR (NOT {_blank('raw_received')} "
+        "AND received IS NULL) THEN 'date' END"
+    ),
+    number_rule=(
+        f"CASE WHEN (NOT {_blank('raw_ordered')} AND ordered IS NULL) OR (NOT {_blank('raw_received_qty')} "
+        "AND got IS NULL) THEN 'number' END"
+    ),
+)
+ORDER_LINE_REJECTS_SQL = _over_views(
+    f""", ruled AS (
+    SELECT 'sent' AS Feed, file_id AS FileId, code AS PurchaseOrderCode, product_sku AS ProductSKU,
+      {_SENT_RULES} AS Rules FROM sent_t
+    UNION ALL
+    SELECT 'received', file_id, code, product_sku, {_RECEIVED_RULES} FROM received_t)
+  SELECT * FROM ruled WHERE len(Rules) > 0"""
+)
+
 # Query name -> SQL stating its result.
 REPORT_SQL = {
     "daily_stock_view": DAILY_STOCK_VIEW_SQL,
@@ -346,4 +566,19 @@ REPORT_SQL = {
     "stock_totals_rollup": STOCK_TOTALS_ROLLUP_SQL,
     "resolve_feed_deliveries": RESOLVE_FEED_DELIVERIES_SQL,
     "missing_snapshot_dates": MISSING_SNAPSHOT_DATES_SQL,
+    "build_dim_supplier": BUILD_DIM_SUPPLIER_SQL,
+    "build_dim_location": BUILD_DIM_LOCATION_SQL,
+    "build_dim_product": BUILD_DIM_PRODUCT_SQL,
+    "build_dim_date": BUILD_DIM_DATE_SQL,
+    "build_fact_daily_stock": BUILD_FACT_DAILY_STOCK_SQL,
+    "build_fact_sent_orders": BUILD_FACT_SENT_ORDERS_SQL,
+    "build_fact_received_orders": BUILD_FACT_RECEIVED_ORDERS_SQL,
+    "conform_supplier_names": CONFORM_SUPPLIER_NAMES_SQL,
+    "duplicate_feed_lines": DUPLICATE_FEED_LINES_SQL,
+    "supplier_fill_rate_ranking": SUPPLIER_FILL_RATE_RANKING_SQL,
+    "open_purchase_orders": OPEN_PURCHASE_ORDERS_SQL,
+    "late_reported_order_lines": LATE_REPORTED_ORDER_LINES_SQL,
+    "stock_value_trend_weekly": STOCK_VALUE_TREND_WEEKLY_SQL,
+    "product_feed_rejects": PRODUCT_FEED_REJECTS_SQL,
+    "order_line_rejects": ORDER_LINE_REJECTS_SQL,
 }

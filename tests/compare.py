@@ -20,6 +20,8 @@ def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def normal(value):
+    if isinstance(value, (list, tuple)):
+        return tuple(normal(v) for v in value)
     if isinstance(value, decimal.Decimal):
         return f"{value:.2f}"
     if isinstance(value, float):

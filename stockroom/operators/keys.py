@@ -73,3 +73,37 @@ def running_total(df: DataFrame, value: str, order_by: Sequence[str | Column], o
         .withColumn(out, F.col("_offset") + F.sum(value).over(within))
         .drop("_part", "_row_id", "_offset")
     )
+
+
+def rank_within_groups(
+    df: DataFrame, groups: Sequence[str], order_by: Sequence[str | Column], out: str, size: str
+) -> DataFrame:
+    """Add ``out``, each row's 1-based rank within its group in ``order_by`` order, and ``size``, the group's rows.
+
+    A window partitioned by the group would sort a whole group in one task,
+    so a group holding a third of all rows would become one hot task.
+    Instead the rows are range-sorted on (group, order) across the cluster,
+    which splits a large group over many partitions, and a table of row
+    counts per (partition, group) gives each partition its offset within the
+    group. That table has at most partitions x groups rows.
+    """
+    checkpoint_dir(df.sparkSession)
+    tagged = (
+        df.orderBy(*groups, *order_by)
+        .withColumn("_row_id", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+        .withColumn("_part", F.shiftright(F.col("_row_id"), _ROW_BITS))
+    )
+    counts = tagged.groupBy("_part", *groups).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_row_id").alias("_first")
+    )
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        "_part", *groups, "_first",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_rows").over(Window.partitionBy(*groups)).alias(size),
+    )
+    joined = tagged.join(F.broadcast(offsets), ["_part", *groups])
+    return joined.withColumn(out, F.col("_offset") + F.col("_row_id") - F.col("_first") + 1).drop(
+        "_part", "_row_id", "_first", "_offset"
+    )

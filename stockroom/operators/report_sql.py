@@ -532,6 +532,33 @@ ORDER_LINE_REJECTS_SQL = _over_views(
   SELECT * FROM ruled WHERE len(Rules) > 0"""
 )
 
+UNRESOLVED_REFERENCES_SQL = _over_views(
+    """, lines AS (
+    SELECT 'products' AS Feed, p.supplier_name, NULL AS product_sku, NULL AS outlet
+    FROM product_snapshots p JOIN eff e ON p.file_id = e.file_id AND e.feed_kind = 'products'
+    WHERE p.sku IS DISTINCT FROM 'SKU'
+    UNION ALL
+    SELECT 'sent', s.supplier_name, s.product_sku, rtrim(s.destination_outlet)
+    FROM sent_order_lines s JOIN eff e ON s.file_id = e.file_id AND e.feed_kind = 'sent_orders'
+    WHERE s.purchase_order_code IS DISTINCT FROM 'PurchaseOrderCode'
+    UNION ALL
+    SELECT 'received', r.supplier_name, r.product_sku, rtrim(r.destination_outlet_id)
+    FROM received_order_lines r JOIN eff e ON r.file_id = e.file_id AND e.feed_kind = 'received_orders'
+    WHERE r.purchase_order_code IS DISTINCT FROM 'PurchaseOrderCode')
+  SELECT Feed, 'supplier' AS Kind, supplier_name AS RawValue, CAST(count(*) AS BIGINT) AS Lines FROM lines l
+  WHERE supplier_name IS NOT NULL AND supplier_name <> 'SupplierName'
+    AND NOT EXISTS (SELECT 1 FROM masters m WHERE m.mkey = lower(trim(l.supplier_name)) AND m.master_name IS NOT NULL)
+  GROUP BY ALL
+  UNION ALL
+  SELECT Feed, 'sku', product_sku, CAST(count(*) AS BIGINT) FROM lines
+  WHERE Feed <> 'products' AND product_sku IS NOT NULL AND product_sku NOT IN (SELECT SKU FROM products)
+  GROUP BY ALL
+  UNION ALL
+  SELECT Feed, 'outlet', outlet, CAST(count(*) AS BIGINT) FROM lines
+  WHERE Feed <> 'products' AND outlet IS NOT NULL AND outlet NOT IN (SELECT loc_name FROM locations)
+  GROUP BY ALL"""
+)
+
 # Query name -> SQL stating its result.
 REPORT_SQL = {
     "daily_stock_view": DAILY_STOCK_VIEW_SQL,
@@ -581,4 +608,5 @@ REPORT_SQL = {
     "stock_value_trend_weekly": STOCK_VALUE_TREND_WEEKLY_SQL,
     "product_feed_rejects": PRODUCT_FEED_REJECTS_SQL,
     "order_line_rejects": ORDER_LINE_REJECTS_SQL,
+    "unresolved_references": UNRESOLVED_REFERENCES_SQL,
 }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from stockroom.operators.keys import assign_keys, running_total
+from stockroom.operators.keys import assign_keys, rank_within_groups, running_total
 
 
 def test_keys_number_rows_in_order_across_partitions(spark):
@@ -29,3 +29,18 @@ def test_running_total_matches_brute_force(spark):
     for sku, v in sorted(values, key=lambda t: (-t[1], t[0])):
         total += v
         assert got[sku] == total
+
+
+def test_ranks_within_a_hot_group_match_brute_force(spark):
+    # One group holds most rows, as a hot product type would.
+    rows = [("hot", f"S{i:04d}", (i * 7919) % 1009) for i in range(900)] + [
+        (f"g{i % 5}", f"T{i:04d}", (i * 31) % 97) for i in range(100)
+    ]
+    df = spark.createDataFrame(rows, "grp string, sku string, v int").repartition(6)
+    got = {(r["grp"], r["sku"]): (r["rank"], r["n"]) for r in rank_within_groups(df, ["grp"], ["v", "sku"], "rank", "n").collect()}
+    expected = {}
+    for grp in {g for g, _, _ in rows}:
+        members = sorted((v, sku) for g, sku, v in rows if g == grp)
+        for i, (_, sku) in enumerate(members, start=1):
+            expected[(grp, sku)] = (i, len(members))
+    assert got == expected

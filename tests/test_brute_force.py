@@ -153,3 +153,35 @@ def test_days_of_cover(spark, root, stock_rows):
         cover = series[-1][1] / (usage / 28.0) if usage else None
         assert got[sku][0] == usage
         assert (got[sku][1] is None and cover is None) or math.isclose(got[sku][1], cover)
+
+
+def test_restatements_compare_before_and_after_the_cutoff(spark, root):
+    from pyspark.sql import functions as F
+
+    from stockroom.plans.star import Star
+
+    after = jobs.star(spark, root)
+    files = after.landing.feed_files
+    latest = files.filter(F.col("feed_kind") == "received_orders").agg(F.max("business_date")).first()[0]
+    cutoff = dt.datetime.combine(latest, dt.time())
+    late_files = {
+        r["file_id"]
+        for r in files.filter((F.col("feed_kind") == "received_orders") & (F.col("delivered_at") > F.lit(cutoff))).collect()
+    }
+    before = Star(after.landing.replace(feed_files=files.filter(~F.col("file_id").isin(list(late_files)) if late_files else F.lit(True))))
+
+    def daily(star):
+        out = defaultdict(lambda: [0, 0])
+        for r in star.received_po.select("ReceivedDate", "ReceivedQty").collect():
+            out[r["ReceivedDate"]][0] += 1
+            out[r["ReceivedDate"]][1] += r["ReceivedQty"]
+        return out
+
+    b, a = daily(before), daily(after)
+    expected = {
+        d: (b[d][0], a[d][0], b[d][1], a[d][1])
+        for d in set(a) | set(b)
+        if b[d] != a[d]
+    }
+    got = {r["ReceivedDate"]: tuple(r[1:]) for r in jobs.received_daily_restatements(spark, root).collect()}
+    assert got == expected

@@ -62,5 +62,15 @@ def rule_list(rules: dict[str, Column]) -> Column:
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*flagged))))
 
 
+def apply_defaults(df, defaults: dict[str, object]):
+    """Add each column the input lacks with its default value; columns present are left alone.
+
+    A column that is present but null keeps its null, so the validation rules
+    still see an explicit null as missing.
+    """
+    missing = {name: F.lit(value) for name, value in defaults.items() if name not in df.columns}
+    return df.withColumns(missing) if missing else df
+
+
 def too_long(c: str | Column, limit: int) -> Column:
     return F.coalesce(F.length(col(c)) > F.lit(limit), F.lit(False))

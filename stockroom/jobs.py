@@ -96,16 +96,25 @@ def order_line_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- wide views ------------------------------------------------------------------
+def _registered(spark: SparkSession, root: str) -> Star:
+    s = star(spark, root)
+    s.register_views()
+    return s
+
+
 def daily_stock_view(spark: SparkSession, root: str) -> DataFrame:
-    return star(spark, root).daily_stock
+    """The daily-stock view, also registered as ``daily_stock``."""
+    return _registered(spark, root).daily_stock
 
 
 def sent_po_view(spark: SparkSession, root: str) -> DataFrame:
-    return star(spark, root).sent_po
+    """The sent-order view, also registered as ``sent_po``."""
+    return _registered(spark, root).sent_po
 
 
 def received_po_view(spark: SparkSession, root: str) -> DataFrame:
-    return star(spark, root).received_po
+    """The received-order view, also registered as ``received_po``."""
+    return _registered(spark, root).received_po
 
 
 # -- the report set ----------------------------------------------------------------

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.parsing import (
     NO_DATE,
+    apply_defaults,
     day_first_date,
     digits_int,
     is_blank,
@@ -48,6 +49,10 @@ PRODUCT_LENGTHS = {
 # No feed carries a minimum stock level; every product gets this one.
 DEFAULT_MIN_STOCK_LEVEL = 2
 
+# Raw product-feed columns a delivery may omit, and the text they then default to:
+# prices and stock 0, active 1.
+PRODUCT_FEED_DEFAULTS = {"cost_price": "0", "retail_price": "0", "current_stock_level": "0", "is_active": "1"}
+
 SNAPSHOT_COLUMNS = (
     "SnapshotDate", "SKU", "ProductName", "Description", "Condition", "ProductType", "Brand",
     "SupplierName", "Tags", "CostPrice", "RetailPrice", "CurrentStockLevel", "DateCreatedAt",
@@ -82,7 +87,7 @@ def _optional_date(raw: str):
 
 def distinct_lines(product_rows: DataFrame) -> DataFrame:
     """Non-header lines of effective deliveries, exact repeats of a date counted once."""
-    lines = product_rows.filter(~F.col("sku").eqNullSafe(PRODUCT_HEADER_SKU))
+    lines = apply_defaults(product_rows, PRODUCT_FEED_DEFAULTS).filter(~F.col("sku").eqNullSafe(PRODUCT_HEADER_SKU))
     return (
         lines.repartition("sku")
         .groupBy("business_date", *PRODUCT_COLUMNS)

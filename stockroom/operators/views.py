@@ -96,3 +96,44 @@ def dim_date(*dates: DataFrame) -> DataFrame:
         union = union.unionByName(frame)
     distinct = union.filter(F.col("d").isNotNull()).distinct()
     return distinct.select(*[c.alias(n) for n, c in calendar_columns("d").items()])
+
+
+def views_from_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The three wide views joined from stored star tables.
+
+    Facts keep every row (left joins), so each view has its fact's row count.
+    The date, supplier and location dimensions are small and bounded (one
+    row per calendar day, supplier or outlet), so the planner broadcasts
+    them; the product dimension is joined on its key and is broadcast only
+    while it stays under the broadcast threshold.
+    """
+    dates = tables["dim_date"].select("DateKey", "FullDate", "WeekOfYear", "MonthName", "CalendarYear")
+    products = tables["dim_product"].select(
+        "ProductKey", "SKU", F.rtrim("ProductName").alias("ProductName"), "ProductType", "Brand", "MinStockLevel"
+    )
+    suppliers = tables["dim_supplier"].select("SupplierKey", "SupplierName")
+    locations = tables["dim_location"].select("LocationKey", "LocationName")
+
+    def described(fact: DataFrame) -> DataFrame:
+        return (
+            fact.join(products, "ProductKey", "left")
+            .join(suppliers, "SupplierKey", "left")
+            .join(locations, "LocationKey", "left")
+        )
+
+    stock = described(tables["fact_daily_stock"]).join(dates, "DateKey", "left")
+    daily_stock = stock.select(*DAILY_STOCK_COLUMNS[:-1], below_min_flag().alias("BelowMinStock"))
+
+    sent_dates = dates.withColumnRenamed("DateKey", "SentDateKey").withColumnRenamed("FullDate", "SentDate")
+    sent = described(tables["fact_sent_purchase_orders"]).join(sent_dates, "SentDateKey", "left")
+    sent_po = sent.select(*SENT_PO_COLUMNS)
+
+    sent_day = dates.select(F.col("DateKey").alias("SentDateKey"), F.col("FullDate").alias("SentDate"))
+    received_day = dates.select(F.col("DateKey").alias("ReceivedDateKey"), F.col("FullDate").alias("ReceivedDate"))
+    received = (
+        described(tables["fact_received_purchase_orders"])
+        .join(sent_day, "SentDateKey", "left")
+        .join(received_day, "ReceivedDateKey", "left")
+    )
+    received_po = received.select(*RECEIVED_PO_COLUMNS)
+    return {"daily_stock": daily_stock, "sent_po": sent_po, "received_po": received_po}

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockroom.operators import reports
-from stockroom.operators.views import DAILY_STOCK_COLUMNS, RECEIVED_PO_COLUMNS, SENT_PO_COLUMNS
+from stockroom.operators.views import (
+    DAILY_STOCK_COLUMNS,
+    RECEIVED_PO_COLUMNS,
+    SENT_PO_COLUMNS,
+    views_from_tables,
+)
 from stockroom.plans.star import (
     FACT_DAILY_STOCK_COLUMNS,
     FACT_RECEIVED_COLUMNS,
@@ -239,9 +244,19 @@ def register_external_tables(star: Star, database: str = "stockroom", external:
 
 def publish_reports(star: Star, database: str = "stockroom_reports") -> DataFrame:
     """Write the sixteen reports, each sorted, as comma-separated text in its own table folder."""
-    spark = star.landing.feed_files.sparkSession
-    ensure_database(spark, database)
     views = {"daily_stock": star.daily_stock, "received_po": star.received_po, "sent_po": star.sent_po}
+    return publish_views(star.landing.feed_files.sparkSession, views, database)
+
+
+def publish_stored_reports(spark: SparkSession, star_database: str = "stockroom",
+                           database: str = "stockroom_reports") -> DataFrame:
+    """Write the report set from the star tables a load stored, without reading the feeds again."""
+    return publish_views(spark, views_from_tables(read_star(spark, star_database)), database)
+
+
+def publish_views(spark: SparkSession, views: dict[str, DataFrame], database: str) -> DataFrame:
+    """Write every report of the set from the three wide views."""
+    ensure_database(spark, database)
     # Every view feeds several reports; keep each for the length of the job.
     for df in views.values():
         df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -220,3 +220,9 @@ class Star:
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+    def register_views(self) -> None:
+        """Register the three wide views under their names for SQL users of the session."""
+        self.daily_stock.createOrReplaceTempView("daily_stock")
+        self.received_po.createOrReplaceTempView("received_po")
+        self.sent_po.createOrReplaceTempView("sent_po")

@@ -99,3 +99,19 @@ def test_approximate_quantiles_are_exact_on_small_groups(spark, root):
         exact[r["SupplierName"]] = tuple(v[max(math.ceil(q * len(v)), 1) - 1] for q in (0.5, 0.9, 0.99))
     got = {r["SupplierName"]: (r["P50"], r["P90"], r["P99"]) for r in jobs.approx_lead_time_quantiles(spark, root).collect()}
     assert got == exact
+
+
+def test_views_from_stored_tables_equal_the_lazy_views(spark, root):
+    from stockroom.operators.views import views_from_tables
+    from stockroom.plans.load import load_star_schema, publish_stored_reports, read_star
+
+    star = jobs.star(spark, root)
+    load_star_schema(star, "stored_views_test")
+    stored = views_from_tables(read_star(spark, "stored_views_test"))
+    lazy = {"daily_stock": star.daily_stock, "sent_po": star.sent_po, "received_po": star.received_po}
+    for name, view in stored.items():
+        assert view.columns == lazy[name].columns
+        assert view.exceptAll(lazy[name]).count() == 0 and lazy[name].exceptAll(view).count() == 0
+    published = {r["ReportName"]: r["Rows"] for r in publish_stored_reports(spark, "stored_views_test", "stored_reports_test").collect()}
+    assert published["daily_stock_levels"] == lazy["daily_stock"].count()
+    assert published["supplier_lead_times"] == jobs.supplier_lead_times(spark, root).count()

@@ -107,3 +107,27 @@ def test_product_lines_are_accepted_or_rejected_with_every_rule(spark):
     assert rules[(None, " 7")] == ["required"]
     # accepted plus rejected equals the distinct non-header lines
     assert len(accepted) + len(rules) == 8
+
+
+def test_omitted_columns_take_defaults_but_explicit_nulls_stay(spark):
+    day = dt.date(2024, 1, 5)
+    columns = [c for c in PRODUCT_COLUMNS if c not in ("is_active", "cost_price")]
+    row = dict(zip(PRODUCT_COLUMNS, _line(sku="AB0009")))
+    rows = spark.createDataFrame([tuple(row[c] for c in columns)], ", ".join(f"{c} string" for c in columns))
+    rows = rows.withColumns(
+        {"file_id": F.lit(1).cast("bigint"), "business_date": F.lit(day), "delivered_at": F.lit(dt.datetime(2024, 1, 6))}
+    )
+    accepted = clean_product_snapshots(rows, master_names(_suppliers(spark))).accepted.collect()
+    assert accepted[0]["IsActive"] == 1 and accepted[0]["CostPrice"] == Decimal("0.00")
+    explicit = rows.withColumn("is_active", F.lit(None).cast("string")).withColumn("cost_price", F.lit("1"))
+    result = clean_product_snapshots(explicit, master_names(_suppliers(spark)))
+    assert result.accepted.count() == 0 and result.rejects.first()["Rules"] == ["number"]
+
+
+def test_views_are_registered_by_name(spark, data_dir):
+    from stockroom import jobs
+
+    jobs.daily_stock_view(spark, f"{data_dir}/sf0.001")
+    assert spark.sql("SELECT count(*) FROM received_po").first()[0] == jobs.received_po_view(
+        spark, f"{data_dir}/sf0.001"
+    ).count()

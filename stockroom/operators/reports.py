@@ -43,8 +43,9 @@ def snapshot(stock: DataFrame, as_of: dt.date | str | Column | None = None) -> D
 def latest_groups(daily: DataFrame, date_col: str = "FullDate") -> DataFrame:
     """Rows of the latest date from a result already totalled per (date, group).
 
-    The window spans the whole input, which is bounded by dates x groups
-    (never fact lines), so one task handles it.
+    The maximum is taken with a window over that whole result, which is
+    bounded by dates x groups (never fact lines). A join back to a separately
+    computed maximum would make Spark compute the view below it twice.
     """
     latest = F.max(date_col).over(Window.partitionBy())
     return daily.withColumn("_latest", latest).filter(F.col(date_col) == F.col("_latest")).drop("_latest", date_col)

@@ -10,10 +10,11 @@ SKU beyond that.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.calendar import calendar_columns
+from stockroom.operators.products import DEFAULT_MIN_STOCK_LEVEL
 
 DAILY_STOCK_COLUMNS = (
     "FullDate", "WeekOfYear", "MonthName", "CalendarYear", "SKU", "ProductName", "ProductType",
@@ -39,23 +40,32 @@ def below_min_flag(level: str = "CurrentStockLevel", minimum: str = "MinStockLev
     return F.when(F.col(level) <= F.col(minimum), F.lit("YES")).otherwise(F.lit("NO"))
 
 
-def stock_rows(accepted_snapshots: DataFrame, products: DataFrame, location_name) -> DataFrame:
-    """Stock lines with their product's attributes and stock values.
+def stock_rows(accepted_snapshots: DataFrame, location_name) -> DataFrame:
+    """Stock lines with their product's latest attributes and stock values.
 
-    A line inherits its product's latest supplier; level and prices are the
-    line's own. Values are exact decimals: int x decimal(10,2) is decimal(21,2).
+    A line inherits its product's latest supplier, name, type and brand; level
+    and prices are the line's own. The latest attributes come from a window
+    over the product's lines: the lines arrive partitioned by SKU, so this
+    needs no shuffle and no second pass over the feed. Values are exact
+    decimals: int x decimal(10,2) is decimal(21,2).
     """
-    product = products.select("SKU", "ProductName", "ProductType", "Brand", "MinStockLevel", "SupplierName")
+    latest = F.max_by(F.struct("ProductName", "ProductType", "Brand", "SupplierName"), "SnapshotDate").over(
+        Window.partitionBy("SKU")
+    )
     lines = accepted_snapshots.select(
         F.col("SnapshotDate").alias("FullDate"), "SKU", "CurrentStockLevel", "CostPrice", "RetailPrice",
-        "file_id", "delivered_at",
+        "file_id", "delivered_at", latest.alias("_product"),
     )
-    return lines.join(product, "SKU").withColumns(
-        {
-            "LocationName": location_name,
-            "StockValueAtCost": (F.col("CurrentStockLevel") * F.col("CostPrice")).cast("decimal(21,2)"),
-            "StockValueAtRetail": (F.col("CurrentStockLevel") * F.col("RetailPrice")).cast("decimal(21,2)"),
-        }
+    return lines.select(
+        "FullDate", "SKU", "CurrentStockLevel", "CostPrice", "RetailPrice", "file_id", "delivered_at",
+        F.col("_product.ProductName").alias("ProductName"),
+        F.col("_product.ProductType").alias("ProductType"),
+        F.col("_product.Brand").alias("Brand"),
+        F.lit(DEFAULT_MIN_STOCK_LEVEL).alias("MinStockLevel"),
+        F.col("_product.SupplierName").alias("SupplierName"),
+        location_name.alias("LocationName"),
+        (F.col("CurrentStockLevel") * F.col("CostPrice")).cast("decimal(21,2)").alias("StockValueAtCost"),
+        (F.col("CurrentStockLevel") * F.col("RetailPrice")).cast("decimal(21,2)").alias("StockValueAtRetail"),
     )
 
 

@@ -152,7 +152,7 @@ class Star:
     # -- fact lines, without keys -------------------------------------------
     @cached_property
     def stock(self) -> DataFrame:
-        return views.stock_rows(self.accepted_snapshots, self.products, F.lit(self.stock_location))
+        return views.stock_rows(self.accepted_snapshots, F.lit(self.stock_location))
 
     @cached_property
     def sent(self):

@@ -115,3 +115,27 @@ def test_views_from_stored_tables_equal_the_lazy_views(spark, root):
     published = {r["ReportName"]: r["Rows"] for r in publish_stored_reports(spark, "stored_views_test", "stored_reports_test").collect()}
     assert published["daily_stock_levels"] == lazy["daily_stock"].count()
     assert published["supplier_lead_times"] == jobs.supplier_lead_times(spark, root).count()
+
+
+def test_merged_product_dimension_equals_the_full_build(spark, root):
+    merged = jobs.upsert_dim_product(spark, root)
+    full = jobs.star(spark, root).products
+    columns = ["SKU", "SupplierName", "ProductName", "ProductType", "Brand", "CostPrice", "RetailPrice",
+               "MinStockLevel", "IsActive", "LastSnapshotDate"]
+    assert merged.select(*columns).exceptAll(full.select(*columns)).count() == 0
+    assert full.select(*columns).exceptAll(merged.select(*columns)).count() == 0
+    keys = merged.select("ProductKey")
+    assert keys.distinct().count() == keys.count() == full.count()
+
+
+def test_extracts_read_back_to_the_views(spark, root):
+    from stockroom.plans.load import table_location
+    from stockroom.sources.text import read_extract
+
+    written = {r["ExtractName"]: r["Rows"] for r in jobs.export_wide_extracts(spark, root, "extract_test").collect()}
+    star = jobs.star(spark, root)
+    views = {"daily_stock": star.daily_stock, "received_po": star.received_po, "sent_po": star.sent_po}
+    for name, view in views.items():
+        back = read_extract(spark, table_location(spark, f"extract_test.extract_{name}"), view.schema)
+        assert written[name] == view.count()
+        assert back.exceptAll(view).count() == 0 and view.exceptAll(back).count() == 0

@@ -171,7 +171,8 @@ def received_by_supplier_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stock_below_min(spark: SparkSession, root: str) -> DataFrame:
-    return reports.stock_below_min(star(spark, root).daily_stock)
+    s = star(spark, root)
+    return reports.stock_below_min(s.daily_stock, s.latest_stock_date)
 
 
 def stock_value_by_type_supplier(spark: SparkSession, root: str) -> DataFrame:
@@ -183,7 +184,8 @@ def supplier_lead_times(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stock_last_month(spark: SparkSession, root: str) -> DataFrame:
-    return reports.stock_last_month(star(spark, root).daily_stock)
+    s = star(spark, root)
+    return reports.daily_stock_levels(s.daily_stock, last_months=1, as_of=s.latest_stock_date)
 
 
 def sent_last_four_weeks(spark: SparkSession, root: str) -> DataFrame:
@@ -259,7 +261,7 @@ def lead_time_by_product_type(spark: SparkSession, root: str) -> DataFrame:
 
 def reorder_suggestions(spark: SparkSession, root: str) -> DataFrame:
     s = star(spark, root)
-    return purchasing.reorder_suggestions(s.daily_stock, s.sent_po, s.received_po)
+    return purchasing.reorder_suggestions(s.daily_stock, s.sent_po, s.received_po, s.latest_stock_date)
 
 
 def received_daily_restatements(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
@@ -297,7 +299,8 @@ def product_price_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def abc_stock_classes(spark: SparkSession, root: str) -> DataFrame:
-    return stock_analysis.abc_stock_classes(star(spark, root).daily_stock)
+    s = star(spark, root)
+    return stock_analysis.abc_stock_classes(s.daily_stock, s.latest_stock_date)
 
 
 def stock_totals_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -309,7 +312,8 @@ def stock_value_trend_weekly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def days_of_cover(spark: SparkSession, root: str) -> DataFrame:
-    return stock_analysis.days_of_cover(star(spark, root).daily_stock)
+    s = star(spark, root)
+    return stock_analysis.days_of_cover(s.daily_stock, s.latest_stock_date)
 
 
 def stock_level_gap_fill(spark: SparkSession, root: str) -> DataFrame:
@@ -317,7 +321,8 @@ def stock_level_gap_fill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_stock_count(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 0) -> DataFrame:
-    return stock_analysis.sample_stock_count(star(spark, root).daily_stock, fraction, seed)
+    s = star(spark, root)
+    return stock_analysis.sample_stock_count(s.daily_stock, fraction, seed, s.latest_stock_date)
 
 
 # -- sketches and graphs ---------------------------------------------------------------------
@@ -410,7 +415,8 @@ def short_delivery_risk(spark: SparkSession, root: str) -> DataFrame:
 
 
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return forecasting.demand_forecast(star(spark, root).daily_stock)
+    s = star(spark, root)
+    return forecasting.demand_forecast(s.daily_stock, s.latest_stock_date)
 
 
 def product_velocity_segments(spark: SparkSession, root: str) -> DataFrame:

@@ -138,6 +138,25 @@ class Star:
     def accepted_snapshots(self) -> DataFrame:
         return self.snapshots.accepted
 
+    @cached_property
+    def latest_stock_date(self):
+        """The latest snapshot date with an accepted stock line, or None.
+
+        Candidate dates come from the delivery manifest, newest first; each
+        check filters the accepted lines to one date, and that filter reaches
+        the delivery join, so only one day's lines are cleaned per check
+        instead of the whole history.
+        """
+        candidates = (
+            self.deliveries.filter(F.col("FeedKind") == PRODUCTS)
+            .select("BusinessDate").distinct().orderBy(F.desc("BusinessDate")).collect()
+        )
+        for row in candidates:
+            day = row["BusinessDate"]
+            if self.accepted_snapshots.filter(F.col("SnapshotDate") == F.lit(day)).limit(1).count():
+                return day
+        return None
+
     @cached_property
     def products(self) -> DataFrame:
         """One row per product with its latest attributes, without keys."""

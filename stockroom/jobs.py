@@ -421,6 +421,3 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def product_velocity_segments(spark: SparkSession, root: str) -> DataFrame:
     return forecasting.product_velocity_segments(star(spark, root).daily_stock)
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "DataFrame", "SparkSession"}]

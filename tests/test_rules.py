@@ -131,3 +131,22 @@ def test_views_are_registered_by_name(spark, data_dir):
     assert spark.sql("SELECT count(*) FROM received_po").first()[0] == jobs.received_po_view(
         spark, f"{data_dir}/sf0.001"
     ).count()
+
+
+def test_feed_files_keep_awkward_values_and_mid_file_headers(spark, tmp_path):
+    from stockroom.sources.text import read_feed, writer_options
+
+    # Made-up sent-order lines with awkward text, written the way the feeds arrive.
+    rows = [
+        ("PO1  ", "AB,01", ' "Acme" ', "Outlet\tOne", "05/01/2024", " 4"),
+        ("PurchaseOrderCode", "ProductSKU", "SupplierName", "DestinationOutlet", "SentDate", "OrderedQty"),
+        ("PO2", "AB02", "Line\nbreak", None, "", "x"),
+    ]
+    columns = ["purchase_order_code", "product_sku", "supplier_name", "destination_outlet", "sent_date", "ordered_qty"]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+    for sep, line_sep in ((",", "\r\n"), ("\t", "\n")):
+        folder = str(tmp_path / f"sep{ord(sep)}")
+        df.coalesce(1).write.options(**writer_options(sep, line_sep, True)).csv(folder)
+        back = read_feed(spark, "sent_order_lines", folder, sep=sep, columns=columns).drop("source_file")
+        got = sorted(tuple("" if v is None else v for v in r) for r in back.collect())
+        assert got == sorted(tuple("" if v is None else v for v in r) for r in rows)

@@ -149,7 +149,7 @@ class Star:
         """
         candidates = (
             self.deliveries.filter(F.col("FeedKind") == PRODUCTS)
-            .select("BusinessDate").distinct().orderBy(F.desc("BusinessDate")).collect()
+            .select("BusinessDate").distinct().orderBy(F.desc("BusinessDate")).toLocalIterator()
         )
         for row in candidates:
             day = row["BusinessDate"]

@@ -8,8 +8,9 @@ supplier or outlet holding a large share of all rows is split at run time.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ADAPTIVE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -47,3 +48,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
             "No checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach"
         )
     return found
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the session's checkpoint folder and read it back.
+
+    The written table cuts the lineage: a lost executor never makes earlier steps run again. Unlike a
+    checkpoint it is compressed and read by column, and its size is known to the planner when it picks a join.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

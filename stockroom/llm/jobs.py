@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm import fingerprints, line_windows, mixing, sharding
+from stockroom.llm import fingerprints, line_windows, mixing, phrases, quality, sharding
 from stockroom.session import stored
 from stockroom.llm.words import count_words
 
@@ -50,3 +50,15 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of every document and the smallest id among the documents it is linked to."""
     groups = fingerprints.near_duplicate_groups(table(spark, root, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def judge_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, distances from the language references and the verdict for every document."""
+    return quality.judge(table(spark, root, "documents"))
+
+
+def find_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document repeat benchmark passages, and whether that makes it unfit for training."""
+    found = phrases.find_contamination(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    digest = F.sha2(F.concat_ws(",", "item_ids").cast("binary"), 256)
+    return found.select("doc_id", "n_words", "n_hit", "n_items", digest.alias("items_sha256"), "contaminated", "item_ids")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm import fingerprints, line_windows, mixing, phrases, quality, sharding
+from stockroom.llm import fingerprints, licenses, line_windows, main_text, mixing, phrases, quality, sharding
+from stockroom.llm.license_texts import NOTICES
 from stockroom.session import stored
 from stockroom.llm.words import count_words
 
@@ -62,3 +63,15 @@ def find_contamination(spark: SparkSession, root: str) -> DataFrame:
     found = phrases.find_contamination(table(spark, root, "documents"), table(spark, root, "benchmark"))
     digest = F.sha2(F.concat_ws(",", "item_ids").cast("binary"), 256)
     return found.select("doc_id", "n_words", "n_hit", "n_items", digest.alias("items_sha256"), "contaminated", "item_ids")
+
+
+def find_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice in the documents, with how much of its wording is there and where it starts."""
+    notices = spark.createDataFrame(NOTICES, "license string, text string")
+    return licenses.find_licenses(table(spark, root, "documents"), notices)
+
+
+def extract_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every page, without navigation, adverts and other surroundings."""
+    extracted = main_text.extract(table(spark, root, "pages").select("page_id", "url", "html")).drop("html")
+    return extracted.withColumn("n_chars", F.char_length("text").cast("long"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm import fingerprints, licenses, line_windows, main_text, mixing, phrases, quality, sharding
+from stockroom.llm import fingerprints, licenses, line_windows, main_text, mixing, phrases, quality, sharding, warc
 from stockroom.llm.license_texts import NOTICES
-from stockroom.session import stored
+from stockroom.session import checkpoint_dir, stored
 from stockroom.llm.words import count_words
 
 SHARDS = 16
@@ -75,3 +77,12 @@ def extract_main_text(spark: SparkSession, root: str) -> DataFrame:
     """The article text of every page, without navigation, adverts and other surroundings."""
     extracted = main_text.extract(table(spark, root, "pages").select("page_id", "url", "html")).drop("html")
     return extracted.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to WARC archives in the shared folder, and list the records read back from them."""
+    path = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}"
+    warc.write_archives(table(spark, root, "pages"), path)
+    return warc.read_archives(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm import fingerprints, licenses, line_windows, main_text, mixing, phrases, quality, sharding, warc
+from stockroom.llm import fingerprints, licenses, line_windows, main_text, mixing, phrases, quality, repeats, sharding, warc
 from stockroom.llm.license_texts import NOTICES
 from stockroom.session import checkpoint_dir, stored
 from stockroom.llm.words import count_words
@@ -86,3 +86,17 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     return warc.read_archives(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
     )
+
+
+def remove_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document is made of strings of 400 bytes that occur elsewhere, and what is left."""
+    found = repeats.remove_repeats(table(spark, root, "documents"))
+    kept = F.octet_length("kept").cast("long")
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - kept).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        "spans",
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.llm.prefix_sums import add_running_total
+from stockroom.session import stored
 
 MAX_EPOCHS = 3
 
@@ -43,6 +44,11 @@ def source_targets(sized: DataFrame, weights: Sequence[float], max_epochs: int =
     )
 
 
+def mixing_key(id_column: str, seed: int) -> Column:
+    """Random place of a document within its source, the same in every run."""
+    return F.xxhash64(F.lit(seed), F.col(id_column))
+
+
 def mix_sources(
     sized: DataFrame,
     weights: Sequence[float],
@@ -56,12 +62,14 @@ def mix_sources(
     The mix takes every document ``epochs`` times in whole, and then the first ``part`` of its words. Within a
     source, documents stand in the order of a random hash of their id, and the last, incomplete pass over the
     source ends where the running total of sizes reaches the budget. The hash makes reruns agree. ``rows`` is
-    the number of documents. Documents without words are in the mix as often as the whole passes.
+    the number of documents. Documents without words are in the mix as often as the whole passes. Columns of
+    ``sized`` with the names of the new ones are replaced.
     """
+    sized = sized.drop("source_no", "source_size", "target", "epochs", "part")
     targets = source_targets(sized.select("source", "size"), weights, max_epochs)
     both: Column = F.col("d.source").eqNullSafe(F.col("t.source"))
     joined = sized.alias("d").join(targets.alias("t"), both).select("d.*", "source_no", "source_size", "target")
-    joined = joined.withColumn("_key", F.xxhash64(F.lit(seed), F.col(id_column)))
+    joined = joined.withColumn("_key", mixing_key(id_column, seed))
     placed = add_running_total(joined, "source_no", "_key", F.col("size"), "_before", rows, (id_column, "size"))
     budget = F.round("target").cast("long")
     whole = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0).cast("long")
@@ -71,3 +79,26 @@ def mix_sources(
         .withColumn("part", F.greatest(F.lit(0), F.least(F.col("size"), rest)).cast("long"))
         .drop("_key", "_before", "source_no")
     )
+
+
+def draw_mix(
+    docs: DataFrame, sized: DataFrame, weights: Sequence[float], seed: int = 0, id_column: str = "doc_id"
+) -> DataFrame:
+    """The mix itself: rows of ``docs``, each as often as the mix takes it, in whole documents.
+
+    ``sized`` holds id, source and size of ``docs`` and is a stored table. The document at which a source's
+    budget ends is taken if at least half of it fits. As documents are taken in the order of their random keys,
+    the last key taken from each source says it all, and the texts need no shuffle.
+    """
+    plan = mix_sources(sized, weights, sized.count(), seed, id_column=id_column)
+    taken = (F.col("part") > 0) & (2 * F.col("part") >= F.col("size"))
+    cuts = stored(
+        plan.groupBy(F.col("source").alias("_source")).agg(
+            F.max("epochs").alias("_epochs"), F.max(F.when(taken, mixing_key(id_column, seed))).alias("_last")
+        ),
+        "mix",
+    )
+    more = F.coalesce(mixing_key(id_column, seed) <= F.col("_last"), F.lit(False)).cast("int")
+    copies = F.array_repeat(F.lit(0), (F.col("_epochs") + more).cast("int"))
+    joined = docs.join(cuts, F.col("source").eqNullSafe(F.col("_source")))
+    return joined.withColumn("_copy", F.explode(copies)).select(*docs.columns)

@@ -23,8 +23,9 @@ def add_running_total(
     ``key`` is a 64-bit hash, so its leading bits cut every group into ranges of even size. Rows are summed
     within their range, and one small table of range totals gives each range its start. A group that holds
     a third of all rows is thus spread over as many ranges as it needs. ``group`` must not be null; ``rows``
-    is the number of rows of ``df`` and only sets how fine the ranges are.
+    is the number of rows of ``df`` and only sets how fine the ranges are. A column named ``out`` is replaced.
     """
+    df = df.drop(out)
     bits = ranges_for(rows)
     ranged = df.withColumn("_range", F.shiftright(F.col(key), 64 - bits) if bits else F.lit(0).cast("long"))
     ranged = ranged.withColumn("_value", value)

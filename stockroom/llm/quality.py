@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,7 @@ COMMON_WORDS = {
     "es": "de la que el en y a los del se las por un para con no una su al lo como más pero sus le ya o este sí porque esta entre cuando muy sin sobre también me hasta hay",
 }
 WORDS = sorted({word for words in COMMON_WORDS.values() for word in words.split()})
+WORD_NUMBERS = {word.encode(): i for i, word in enumerate(WORDS)}
 SYMBOLS = "#*$%&|<>"
 CLASSES = 7  # lower-case and uncased letters, capitals, digits, spaces, symbols, full stops and commas, other marks
 HISTOGRAMS = {"classes": CLASSES, "common": len(WORDS) + 1}
@@ -44,7 +44,6 @@ MAX_WORD_DISTANCE = 0.3
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-@cache
 def class_table() -> np.ndarray:
     """Class of every character of the basic plane; all beyond it count as symbols."""
     by_category = {"L": 0, "M": 0, "N": 2, "Z": 3, "S": 4, "C": 4, "P": 6}
@@ -55,9 +54,7 @@ def class_table() -> np.ndarray:
     return table
 
 
-@cache
-def common_numbers() -> dict[bytes, int]:
-    return {word.encode(): i for i, word in enumerate(WORDS)}
+CLASS_TABLE = class_table()
 
 
 def repeated_words(words: list[bytes], window: int = 5) -> int:
@@ -91,12 +88,9 @@ def describe(text: str | None) -> tuple:
         elif line.strip(WHITE):
             seen.add(line)
     points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-    table = class_table()
-    classes = np.bincount(np.where(points < len(table), table[np.minimum(points, len(table) - 1)], 4), minlength=CLASSES)
-    common, number = np.zeros(len(WORDS) + 1, np.int64), common_numbers()
-    found = [number.get(word.lower().strip(EDGES), len(WORDS)) for word in words]
-    if found:
-        common += np.bincount(found, minlength=len(WORDS) + 1)
+    classes = np.bincount(np.where(points < 0x10000, CLASS_TABLE[np.minimum(points, 0xFFFF)], 4), minlength=CLASSES)
+    found = [WORD_NUMBERS.get(word.lower().strip(EDGES), len(WORDS)) for word in words]
+    common = np.bincount(np.array(found, np.int64), minlength=len(WORDS) + 1)
     return (
         len(words),
         len(text) - sum(map(text.count, WHITE)),

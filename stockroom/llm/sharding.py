@@ -143,7 +143,8 @@ def shard_by_bytes(sized: DataFrame, shards: int, id_column: str = "doc_id") ->
 
     ``sized`` comes from ``measured``. Equal texts share a shard, so a text that makes up more than an even
     part fills one alone. With fewer different texts than shards, some shards stay empty. Rows equal in id and
-    text get their slots in any order. An empty table gives an empty result.
+    text get their slots in any order. An empty table gives an empty result. Columns of the same names are
+    replaced.
     """
     starts = shard_starts(sized.select("text_key", "size"), shards)
     shard = reduce(add, [(F.col("text_key") >= start).cast("int") for start in starts], F.lit(0))

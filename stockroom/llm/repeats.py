@@ -85,8 +85,13 @@ def bytes_of(text: pa.Scalar) -> np.ndarray:
 
 
 def with_stretches(texts: DataFrame, length: int) -> DataFrame:
-    """One row per anchor of every text: ``doc``, ``first``, ``last``, ``at``, ``anchor`` and ``whole`` (hash)."""
-    names = ["doc", "first", "last", "at", "anchor", "whole"]
+    """One row per anchor of every text.
+
+    ``doc``; ``first``, where its strings start; ``more``, how many start after the first; ``reach``, how far
+    behind the first the anchor lies; ``anchor``, its hash, and ``whole``, that of the stretch and the reach.
+    Distances rather than positions keep the rows small when they are shuffled.
+    """
+    names = ["doc", "first", "more", "reach", "anchor", "whole"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,13 +102,13 @@ def with_stretches(texts: DataFrame, length: int) -> DataFrame:
                     raw = memoryview(data)
                     spans = zip(first.tolist(), last.tolist(), at.tolist(), strict=True)
                     whole = [xxhash.xxh64_intdigest(raw[a : b + length], p - a) for a, b, p in spans]
-                    columns = [first, last, at, anchor, np.array(whole, np.uint64).view(np.int64)]
+                    columns = [first, last - first, at - first, anchor, np.array(whole, np.uint64).view(np.int64)]
                     docs = pa.repeat(doc, len(first))
                     yield pa.RecordBatch.from_arrays([docs, *map(pa.array, columns)], names)
 
     kind = texts.schema["doc"].dataType.simpleString()
     return texts.select("doc", "text").mapInArrow(
-        rows, f"doc {kind}, first long, last long, at long, anchor long, whole long"
+        rows, f"doc {kind}, first long, more long, reach long, anchor long, whole long"
     )
 
 
@@ -113,7 +118,7 @@ def strings_of(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     One row per stretch and block of distances between string and anchor: ``anchor``, ``block``, ``doc``,
     ``first`` and ``hashes``. Equal strings are equally far from equal anchors, so blocks can be compared apart.
     """
-    asked = wanted.groupBy("doc").agg(F.collect_list(F.struct("first", "last", "at", "anchor")).alias("asked"))
+    asked = wanted.groupBy("doc").agg(F.collect_list(F.struct("first", "more", "reach", "anchor")).alias("asked"))
     names = ["anchor", "block", "doc", "first", "hashes"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,10 +126,11 @@ def strings_of(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
             for doc, text, asked in zip(batch["doc"], batch["text"], batch["asked"], strict=True):
                 hashes, out = string_hashes(bytes_of(text), length), []
                 for stretch in asked.as_py():
-                    start, at = stretch["first"], stretch["at"]
-                    while start <= stretch["last"]:
+                    start = stretch["first"]
+                    last, at = start + stretch["more"], start + stretch["reach"]
+                    while start <= last:
                         block = (at - start) // OFFSET_BLOCK
-                        end = min(stretch["last"], at - block * OFFSET_BLOCK) + 1
+                        end = min(last, at - block * OFFSET_BLOCK) + 1
                         out.append((stretch["anchor"], block, start, hashes[start:end].tobytes()))
                         start = end
                 anchor, block, first, parts = zip(*out, strict=True)
@@ -167,20 +173,24 @@ def repeated_spans(docs: DataFrame, id_column: str, text: str, length: int = LEN
     """Spans of bytes, possibly overlapping, that repeated strings cover: ``doc``, ``start``, ``end``."""
     texts = docs.select(F.col(id_column).alias("doc"), F.col(text).alias("text"))
     found = stored(with_stretches(texts, length), "stretches")
-    kinds = found.groupBy("anchor", "whole").agg(
-        F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "first", "last", "at")).alias("sample")
+    kinds = found.groupBy("whole").agg(
+        F.min("anchor").alias("anchor"),
+        F.count(F.lit(1)).alias("times"),
+        F.min(F.struct("doc", "first", "more", "reach")).alias("sample"),
     )
     # Anchors that occur once, by far the most, end here.
     shared = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
     kinds = stored(kinds.join(shared, "anchor"), "stretch-kinds")
-    complete = found.join(kinds.filter("times > 1").select("anchor", "whole"), ["anchor", "whole"]).select(
-        "doc", F.col("first").alias("start"), (F.col("last") + length).alias("end")
+    complete = (
+        found.select("whole", "doc", "first", "more")
+        .join(kinds.filter("times > 1").select("whole"), "whole")
+        .select("doc", F.col("first").alias("start"), (F.col("first") + F.col("more") + length).alias("end"))
     )
     # Different stretches around one anchor are compared string by string, unless all of them are repeated anyway.
     partial = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("times").alias("least"))
     partial = partial.filter("n > 1 and least = 1").select("anchor")
     wanted = stored(kinds.join(partial, "anchor").select("anchor", "sample.*"), "edges")
-    count = wanted.agg(F.sum(F.col("last") - F.col("first") + 1)).first()[0] or 0
+    count = wanted.agg(F.sum(F.col("more") + 1)).first()[0] or 0
     strings = strings_of(texts, wanted, length)
     return complete.union(repeated_strings(strings, count // STRINGS_PER_GROUP + 1, length))
 

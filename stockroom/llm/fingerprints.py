@@ -27,7 +27,7 @@ from stockroom.session import stored
 SEED = 42
 SHINGLE_WORDS = 3
 MAX_BITS = 3
-NODE_ROWS = 1 << 15
+NODE_ROWS = 1 << 13
 BLOCK_PAIRS = 1 << 19
 ASCII_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 

@@ -397,7 +397,7 @@ def upsert_dim_product(spark: SparkSession, root: str) -> DataFrame:
         incremental.upsert_dim_product(
             spark, s.landing.feed_files, s.landing.product_snapshots, s.masters, up_to, database
         )
-    return spark.table(f"{database}.dim_product").select(
+    return incremental.stored_products(spark, database).select(
         "SKU", "ProductKey", "SupplierName", "ProductName", "ProductType", "Brand", "CostPrice", "RetailPrice",
         "MinStockLevel", "IsActive", "LastSnapshotDate",
     )

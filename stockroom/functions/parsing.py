@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text patterns the feeds must follow.
-DIGITS = r"^[0-9]+$"
-MONEY = r"^[0-9]+(\.[0-9]{1,2})?$"
-DAY_FIRST_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+DIGITS = r"^[0-9]+\z"
+MONEY = r"^[0-9]+(\.[0-9]{1,2})?\z"
+DAY_FIRST_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 DAY_FIRST_FORMAT = "dd/MM/yyyy"
 # The product feed writes this date for "no date".
 NO_DATE = "01/01/1900"
@@ -26,6 +26,11 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(c: str | Column) -> Column:
+    """The value without surrounding white space of any kind, tabs and no-break spaces included."""
+    return F.regexp_replace(col(c), r"^[\s\p{Z}]+|[\s\p{Z}]+\z", "")
+
+
 def null_text(c: str | Column, sentinel: str = NULL_TEXT) -> Column:
     """The value, or null when it is the sentinel text."""
     c = col(c)

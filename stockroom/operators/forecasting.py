@@ -20,8 +20,8 @@ from stockroom.session import checkpoint_dir
 
 # Receipts sent before this date train the lead-time model; the rest are scored.
 LEAD_TIME_CUTOFF = dt.date(2024, 1, 1)
-# A group needs this many training lines before its own median is trusted.
-MIN_GROUP_LINES = 20
+# How many lines of its own a supplier and outlet need to weigh as much as the supplier as a whole.
+PRIOR_LINES = 20
 MEDIAN_ACCURACY = 10_000
 
 
@@ -33,8 +33,9 @@ def lead_time_prediction(received: DataFrame, cutoff=LEAD_TIME_CUTOFF) -> DataFr
     """Predict each later receipt's lead time from what was known when it was sent.
 
     The absolute error of a constant is smallest at the median, so the model
-    predicts the median training lead time of the most specific group with
-    enough lines: supplier and outlet, then supplier, then all lines.
+    predicts a mean of two medians: that of the supplier's lines to the same
+    outlet, which weighs more the more lines it has, and that of all the
+    supplier's lines. Suppliers without earlier lines get the overall median.
     """
     sent_before = F.col("SentDate") < F.lit(cutoff).cast("date")
     train = received.filter(sent_before)
@@ -47,11 +48,9 @@ def lead_time_prediction(received: DataFrame, cutoff=LEAD_TIME_CUTOFF) -> DataFr
     )
     overall = train.agg(_median("LeadTimeDays").alias("_all")).first()["_all"]
     scored = test.join(by_pair, ["SupplierName", "LocationName"], "left").join(by_supplier, "SupplierName", "left")
-    prediction = (
-        F.when(F.col("_pair_n") >= MIN_GROUP_LINES, F.col("_pair"))
-        .when(F.col("_supplier").isNotNull(), F.col("_supplier"))
-        .otherwise(F.lit(overall).cast("double"))
-    )
+    general = F.coalesce("_supplier", F.lit(overall).cast("double"))
+    lines = F.coalesce("_pair_n", F.lit(0))
+    prediction = (lines * F.coalesce("_pair", general) + PRIOR_LINES * general) / (lines + PRIOR_LINES)
     return scored.select(
         "PurchaseOrderCode", "SKU", "SentDate", "LeadTimeDays", prediction.alias("PredictedLeadDays")
     )
@@ -84,6 +83,7 @@ def demand_forecast(stock: DataFrame, as_of=None, history_days: int = 28, horizo
 
     Consumption is read from falls in the stock level (rises are deliveries);
     the daily rate over the trailing history, projected over the horizon.
+    Products missing from the last file keep their last known level.
     """
     end = reports.as_of_date(stock, "FullDate", as_of)
     moves = stock_daily_movement(stock).filter(
@@ -93,7 +93,9 @@ def demand_forecast(stock: DataFrame, as_of=None, history_days: int = 28, horizo
         F.sum(F.when(F.col("Change") < 0, -F.col("Change")).otherwise(0)).cast("bigint").alias("UnitsConsumed"),
         F.sum("GapDays").cast("int").alias("DaysObserved"),
     )
-    today = stock.filter(F.col("FullDate") == end).select("SKU", "CurrentStockLevel", F.col("FullDate").alias("AsOf"))
+    today = stock.filter(F.col("FullDate") <= end).groupBy("SKU").agg(
+        F.max_by("CurrentStockLevel", "FullDate").alias("CurrentStockLevel"), F.first(end).alias("AsOf")
+    )
     rate = F.when(F.col("DaysObserved") > 0, F.col("UnitsConsumed") / F.col("DaysObserved")).otherwise(F.lit(0.0))
     return today.join(usage, "SKU", "left").select(
         "SKU", "AsOf", "CurrentStockLevel",
@@ -105,7 +107,10 @@ def demand_forecast(stock: DataFrame, as_of=None, history_days: int = 28, horizo
 
 
 def product_velocity_segments(stock: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Cluster products by decline rate, volatility and stock-out share with distributed k-means."""
+    """Cluster products by decline rate, volatility and stock-out share with distributed k-means.
+
+    A product with a single snapshot has shown no movement and counts as still.
+    """
     moves = stock_daily_movement(stock)
     behaviour = moves.groupBy("SKU").agg(
         (F.sum(F.when(F.col("Change") < 0, -F.col("Change")).otherwise(0)) / F.sum("GapDays")).alias("DeclineRate"),
@@ -115,7 +120,7 @@ def product_velocity_segments(stock: DataFrame, k: int = 4, seed: int = 7) -> Da
     # One row per product: fixed once with a reliable checkpoint, so the
     # scaler and every k-means pass read it instead of recomputing the feed.
     checkpoint_dir(stock.sparkSession)
-    features = behaviour.join(zeros, "SKU").na.fill(0.0).checkpoint(eager=True)
+    features = zeros.join(behaviour, "SKU", "left").na.fill(0.0).checkpoint(eager=True)
     assembled = VectorAssembler(
         inputCols=["DeclineRate", "Volatility", "StockoutShare"], outputCol="_raw"
     ).transform(features)

@@ -103,7 +103,7 @@ def rank_within_groups(
         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
         F.sum("_rows").over(Window.partitionBy(*groups)).alias(size),
     )
-    joined = tagged.join(F.broadcast(offsets), ["_part", *groups])
+    joined = tagged.join(offsets, ["_part", *groups])
     return joined.withColumn(out, F.col("_offset") + F.col("_row_id") - F.col("_first") + 1).drop(
         "_part", "_row_id", "_first", "_offset"
     )

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.functions.parsing import NULL_TEXT, null_text, rule_list, too_long
+from stockroom.functions.parsing import NULL_TEXT, null_text, rule_list, strip, too_long
 from stockroom.operators.keys import assign_keys
 
 SUPPLIER_HEADER = "SupplierName"
@@ -48,12 +48,12 @@ SUPPLIER_RENAMES = {
 
 def match_key(c: Column) -> Column:
     """The form in which supplier spellings are compared."""
-    return F.lower(F.trim(c))
+    return F.lower(strip(c))
 
 
 def master_names(supplier_rows: DataFrame) -> DataFrame:
     """``match_key, SupplierName``: the master spelling of each key, null when ambiguous."""
-    name = F.trim(F.col("supplier_name"))
+    name = strip("supplier_name")
     names = (
         supplier_rows.select(name.alias("name"))
         .filter(F.col("name").isNotNull() & (F.col("name") != NULL_TEXT) & (F.col("name") != ""))
@@ -98,7 +98,7 @@ def build_dim_supplier(supplier_rows: DataFrame, with_keys: bool = True) -> Supp
     """
     cleaned = supplier_rows.select(
         "file_id",
-        *[null_text(F.trim(F.col(raw))).alias(name) for raw, name in SUPPLIER_RENAMES.items()],
+        *[null_text(strip(raw)).alias(name) for raw, name in SUPPLIER_RENAMES.items()],
     ).dropDuplicates(list(SUPPLIER_RENAMES.values()))
     same_name = Window.partitionBy("SupplierName")
     rules = {

@@ -31,8 +31,11 @@ def shingle(words: str, at: Column) -> Column:
 
 def min_hashes(shingles: str) -> Column:
     """One (band, smallest hash) for each band."""
-    smallest = [F.array_min(F.transform(shingles, lambda s, b=band: F.xxhash64(F.lit(b), s))) for band in range(BANDS)]
-    return F.array(*[F.struct(F.lit(band).alias("band"), h.alias("hash")) for band, h in enumerate(smallest)])
+
+    def smallest(band: int) -> Column:
+        return F.array_min(F.transform(shingles, lambda one: F.xxhash64(F.lit(band), one)))
+
+    return F.array(*[F.struct(F.lit(band).alias("band"), smallest(band).alias("hash")) for band in range(BANDS)])
 
 
 def templates(notices: DataFrame, name: str = "license", text: str = "text") -> DataFrame:

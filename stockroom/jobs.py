@@ -18,6 +18,7 @@ from stockroom.operators import (
     approximate,
     components,
     forecasting,
+    management,
     purchasing,
     quality,
     reports,
@@ -27,8 +28,9 @@ from stockroom.operators.suppliers import conform_supplier_names as conform_name
 from stockroom.operators import constraints
 from stockroom.plans import incremental, load
 from stockroom.plans.star import Star
+from stockroom.operators.deliveries import effective_rows
 from stockroom.session import tune
-from stockroom.sources.landing import RECEIVED, read_landing
+from stockroom.sources.landing import PRODUCTS, RECEIVED, read_landing
 
 
 def star(spark: SparkSession, root: str, **options) -> Star:
@@ -365,6 +367,34 @@ def publish_reports(spark: SparkSession, root: str, database: str = "stockroom_r
     return load.publish_reports(star(spark, root), database)
 
 
+# -- management summaries ------------------------------------------------------------------------
+def supplier_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """One row per supplier for supplier reviews."""
+    s = star(spark, root)
+    received_files = s.deliveries.filter(F.col("FeedKind") == RECEIVED)
+    return management.supplier_scorecard(s.supplier_rows_accepted, s.received.accepted, received_files)
+
+
+def purchase_spend(spark: SparkSession, root: str) -> DataFrame:
+    """What was spent per supplier and month, at the cost prices of the day."""
+    s = star(spark, root)
+    return management.purchase_spend(s.received_po, s.daily_stock)
+
+
+def iso_week_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, receipts and stock side by side per ISO week."""
+    s = star(spark, root)
+    return management.iso_week_summary(s.daily_stock, s.sent_po, s.received_po)
+
+
+def stock_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Stock per outlet and date, the central warehouse included."""
+    s = star(spark, root)
+    lines = spark.read.parquet(f"{root.rstrip('/')}/outlet_stock_lines.parquet")
+    arrived = effective_rows(lines, s.landing.feed_files, PRODUCTS)
+    return management.stock_by_location(s.daily_stock, arrived, s.locations, s.stock_location)
+
+
 # -- incremental loads -------------------------------------------------------------------------
 def delivery_months(feed_files: DataFrame) -> list:
     """Month ends covering the deliveries, one batch boundary per month (a handful of values)."""

@@ -133,15 +133,18 @@ def weekly_low_stock_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stock_by_brand(spark: SparkSession, root: str) -> DataFrame:
-    return reports.stock_by_brand(star(spark, root).daily_stock)
+    s = star(spark, root)
+    return reports.stock_by_brand(s.recent_daily_stock(), s.latest_stock_date)
 
 
 def stock_by_type(spark: SparkSession, root: str) -> DataFrame:
-    return reports.stock_by_type(star(spark, root).daily_stock)
+    s = star(spark, root)
+    return reports.stock_by_type(s.recent_daily_stock(), s.latest_stock_date)
 
 
 def stock_by_supplier(spark: SparkSession, root: str) -> DataFrame:
-    return reports.stock_by_supplier(star(spark, root).daily_stock)
+    s = star(spark, root)
+    return reports.stock_by_supplier(s.recent_daily_stock(), s.latest_stock_date)
 
 
 def sent_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -174,11 +177,12 @@ def received_by_supplier_month(spark: SparkSession, root: str) -> DataFrame:
 
 def stock_below_min(spark: SparkSession, root: str) -> DataFrame:
     s = star(spark, root)
-    return reports.stock_below_min(s.daily_stock, s.latest_stock_date)
+    return reports.stock_below_min(s.recent_daily_stock(), s.latest_stock_date)
 
 
 def stock_value_by_type_supplier(spark: SparkSession, root: str) -> DataFrame:
-    return reports.stock_value_by_type_supplier(star(spark, root).daily_stock)
+    s = star(spark, root)
+    return reports.stock_value_by_type_supplier(s.recent_daily_stock(), s.latest_stock_date)
 
 
 def supplier_lead_times(spark: SparkSession, root: str) -> DataFrame:
@@ -187,7 +191,7 @@ def supplier_lead_times(spark: SparkSession, root: str) -> DataFrame:
 
 def stock_last_month(spark: SparkSession, root: str) -> DataFrame:
     s = star(spark, root)
-    return reports.daily_stock_levels(s.daily_stock, last_months=1, as_of=s.latest_stock_date)
+    return reports.daily_stock_levels(s.recent_daily_stock(months=1), last_months=1, as_of=s.latest_stock_date)
 
 
 def sent_last_four_weeks(spark: SparkSession, root: str) -> DataFrame:
@@ -302,7 +306,7 @@ def product_price_history(spark: SparkSession, root: str) -> DataFrame:
 
 def abc_stock_classes(spark: SparkSession, root: str) -> DataFrame:
     s = star(spark, root)
-    return stock_analysis.abc_stock_classes(s.daily_stock, s.latest_stock_date)
+    return stock_analysis.abc_stock_classes(s.recent_daily_stock(), s.latest_stock_date)
 
 
 def stock_totals_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -324,7 +328,7 @@ def stock_level_gap_fill(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_stock_count(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 0) -> DataFrame:
     s = star(spark, root)
-    return stock_analysis.sample_stock_count(s.daily_stock, fraction, seed, s.latest_stock_date)
+    return stock_analysis.sample_stock_count(s.recent_daily_stock(), fraction, seed, s.latest_stock_date)
 
 
 # -- sketches and graphs ---------------------------------------------------------------------

@@ -195,6 +195,19 @@ class Star:
     def daily_stock(self) -> DataFrame:
         return views.daily_stock_view(self.stock)
 
+    def recent_daily_stock(self, months: int = 0) -> DataFrame:
+        """The daily-stock view of the latest snapshot date and ``months`` months before it.
+
+        The dates are filtered below everything else, so only their deliveries are cleaned. A product's latest
+        attributes are those of its last line in these dates, since none are later.
+        """
+        day = F.lit(self.latest_stock_date).cast("date")
+        dated = F.col("SnapshotDate")
+        wanted = (dated > F.add_months(day, -months)) & (dated <= day) if months else dated == day
+        return views.daily_stock_view(
+            views.stock_rows(self.accepted_snapshots.filter(wanted), F.lit(self.stock_location))
+        )
+
     @cached_property
     def sent_po(self) -> DataFrame:
         return views.sent_po_view(self.sent.accepted)

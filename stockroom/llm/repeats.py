@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,6 +85,24 @@ def bytes_of(text: pa.Scalar) -> np.ndarray:
     return np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid else np.empty(0, np.uint8)
 
 
+def packed(texts: DataFrame) -> DataFrame:
+    """``doc`` and ``text``, the text compressed: twice whole texts are shuffled, and this makes them a third smaller
+    than Spark's own compression does."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressor = zstandard.ZstdCompressor(level=1)
+        for batch in batches:
+            found = [compressor.compress(bytes_of(text)) for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(found, pa.binary())], ["doc", "text"])
+
+    kind = texts.schema["doc"].dataType.simpleString()
+    return texts.select("doc", "text").mapInArrow(rows, f"doc {kind}, text binary")
+
+
+def unpacked(text: pa.Scalar) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(text.as_buffer())
+
+
 def with_stretches(texts: DataFrame, length: int) -> DataFrame:
     """One row per anchor of every text.
 
@@ -124,7 +143,7 @@ def strings_of(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text, asked in zip(batch["doc"], batch["text"], batch["asked"], strict=True):
-                hashes, out = string_hashes(bytes_of(text), length), []
+                hashes, out = string_hashes(np.frombuffer(unpacked(text), np.uint8), length), []
                 for stretch in asked.as_py():
                     start = stretch["first"]
                     last, at = start + stretch["more"], start + stretch["reach"]
@@ -138,7 +157,7 @@ def strings_of(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     kind = texts.schema["doc"].dataType.simpleString()
-    return texts.join(asked, "doc").select("doc", "text", "asked").mapInArrow(
+    return packed(texts).join(asked, "doc").select("doc", "text", "asked").mapInArrow(
         rows, f"anchor long, block int, doc {kind}, first long, hashes binary"
     )
 
@@ -214,7 +233,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
             for at in range(0, len(batch), 256):
                 part, sizes, spans, kept = batch.slice(at, 256), [], [], []
                 for text, found in zip(part["_text"], part["_found"], strict=True):
-                    data = bytes_of(text).tobytes()
+                    data = unpacked(text)
                     merged: list[dict[str, int]] = []
                     for each in found.as_py() or ():
                         if merged and each["start"] <= merged[-1]["end"]:
@@ -228,8 +247,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
                 columns = [part["_id"], pa.array(sizes, pa.int64()), pa.array(spans, pa.list_(span)), pa.array(kept, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    source = docs.select(F.col(id_column).alias("_id"), F.col(text).alias("_text"))
-    joined = source.join(listed, F.col("_id") == F.col("doc"), "left").select("_id", "_text", "_found")
+    texts = packed(docs.select(F.col(id_column).alias("doc"), F.col(text).alias("text")))
+    joined = texts.join(listed, "doc", "left").select(F.col("doc").alias("_id"), F.col("text").alias("_text"), "_found")
     return joined.mapInArrow(
         rows, f"`{id_column}` {kind}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     )

@@ -29,7 +29,7 @@ LENGTH = 400
 ANCHOR_BYTES = 64
 POSITION_BITS = 31
 OFFSET_BLOCK = 32
-STRINGS_PER_GROUP = 1 << 22
+STRINGS_PER_GROUP = 1 << 20
 BYTE_VALUES = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64)
 
 

@@ -23,7 +23,9 @@ from stockroom.operators import (
     quality,
     reports,
     stock_analysis,
+    stock_flow,
 )
+from stockroom.operators.products import SNAPSHOT_COLUMNS
 from stockroom.operators.suppliers import conform_supplier_names as conform_names
 from stockroom.operators import constraints
 from stockroom.plans import incremental, load
@@ -54,47 +56,53 @@ def conform_supplier_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_dim_supplier(spark: SparkSession, root: str) -> DataFrame:
-    return star(spark, root).dim_supplier
+    return load.build_table(star(spark, root), "dim_supplier")
 
 
 def build_dim_location(spark: SparkSession, root: str) -> DataFrame:
-    return star(spark, root).dim_location
+    return load.build_table(star(spark, root), "dim_location")
 
 
 def clean_product_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    from stockroom.operators.products import SNAPSHOT_COLUMNS
-
-    return star(spark, root).accepted_snapshots.select(*SNAPSHOT_COLUMNS)
+    """Accepted product lines; the rejected ones are stored with their raw values."""
+    s = star(spark, root)
+    load.store_rejects(s.snapshots.rejects, "product_lines")
+    return s.accepted_snapshots.select(*SNAPSHOT_COLUMNS)
 
 
 def build_dim_product(spark: SparkSession, root: str) -> DataFrame:
-    return star(spark, root).dim_product
+    return load.build_table(star(spark, root), "dim_product")
 
 
 def build_dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return star(spark, root).dim_date
+    return load.build_table(star(spark, root), "dim_date")
 
 
 def build_fact_daily_stock(spark: SparkSession, root: str) -> DataFrame:
-    return star(spark, root).fact_daily_stock
+    return load.build_table(star(spark, root), "fact_daily_stock")
 
 
 def build_fact_sent_orders(spark: SparkSession, root: str) -> DataFrame:
-    return star(spark, root).fact_sent_purchase_orders
+    return load.build_table(star(spark, root), "fact_sent_purchase_orders")
 
 
 def build_fact_received_orders(spark: SparkSession, root: str) -> DataFrame:
-    return star(spark, root).fact_received_purchase_orders
+    return load.build_table(star(spark, root), "fact_received_purchase_orders")
 
 
 def product_feed_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return star(spark, root).snapshots.rejects.select("FileId", "SnapshotDate", "SKU", "Rules")
+    """Rejected product lines, stored with their raw values."""
+    stored_rejects = load.store_rejects(star(spark, root).snapshots.rejects, "product_lines")
+    return stored_rejects.select("FileId", "SnapshotDate", "SKU", "Rules")
 
 
 def order_line_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected sent and received order lines, stored with their raw values."""
     s = star(spark, root)
-    cols = ["Feed", "FileId", "PurchaseOrderCode", "ProductSKU", "Rules"]
-    return s.sent.rejects.select(*cols).unionByName(s.received.rejects.select(*cols))
+    rejects = s.sent.rejects.unionByName(s.received.rejects, allowMissingColumns=True)
+    return load.store_rejects(rejects, "order_lines").select(
+        "Feed", "FileId", "PurchaseOrderCode", "ProductSKU", "Rules"
+    )
 
 
 # -- wide views ------------------------------------------------------------------
@@ -121,7 +129,9 @@ def received_po_view(spark: SparkSession, root: str) -> DataFrame:
 
 # -- the report set ----------------------------------------------------------------
 def daily_stock_levels(spark: SparkSession, root: str) -> DataFrame:
-    return reports.daily_stock_levels(star(spark, root).daily_stock)
+    """Daily stock levels, also written as sorted text without a header."""
+    report = reports.daily_stock_levels(star(spark, root).daily_stock)
+    return load.publish_report(spark, "daily_stock_levels", report).orderBy("FullDate", "SKU")
 
 
 def weekly_low_stock_detail(spark: SparkSession, root: str) -> DataFrame:
@@ -220,7 +230,7 @@ def duplicate_feed_lines(spark: SparkSession, root: str) -> DataFrame:
 def unresolved_references(spark: SparkSession, root: str) -> DataFrame:
     s = star(spark, root)
     return quality.unresolved_references(
-        s.product_rows, s.sent_rows, s.received_rows, s.products, s.masters, s.locations
+        s.product_rows, s.sent_rows, s.received_rows, s.products, s.known_suppliers, s.locations
     )
 
 
@@ -391,12 +401,42 @@ def iso_week_summary(spark: SparkSession, root: str) -> DataFrame:
     return management.iso_week_summary(s.daily_stock, s.sent_po, s.received_po)
 
 
+def _outlet_stock(spark: SparkSession, root: str, s: Star, stock: DataFrame) -> DataFrame:
+    lines = spark.read.parquet(f"{root.rstrip('/')}/outlet_stock_lines.parquet")
+    arrived = effective_rows(lines, s.landing.feed_files, PRODUCTS)
+    return management.accepted_outlet_stock(stock, arrived, s.locations, s.stock_location)
+
+
 def stock_by_location(spark: SparkSession, root: str) -> DataFrame:
     """Stock per outlet and date, the central warehouse included."""
     s = star(spark, root)
-    lines = spark.read.parquet(f"{root.rstrip('/')}/outlet_stock_lines.parquet")
-    arrived = effective_rows(lines, s.landing.feed_files, PRODUCTS)
-    return management.stock_by_location(s.daily_stock, arrived, s.locations, s.stock_location)
+    return management.stock_by_location(s.daily_stock, _outlet_stock(spark, root, s, s.daily_stock))
+
+
+# -- stock flow ----------------------------------------------------------------------------------
+def stock_flow_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Units that left the warehouse between snapshots, and increases that no receipt explains."""
+    s = star(spark, root)
+    return stock_flow.stock_flow_reconciliation(s.daily_stock, s.received_po)
+
+
+def stock_ageing(spark: SparkSession, root: str) -> DataFrame:
+    """The latest stock by the day it was received."""
+    s = star(spark, root)
+    return stock_flow.stock_ageing(s.recent_daily_stock(), s.received_po, s.latest_stock_date)
+
+
+def minimum_level_proposal(spark: SparkSession, root: str, coverage: int = 95) -> DataFrame:
+    """Minimum stock levels from each product's usage and its supplier's lead time."""
+    s = star(spark, root)
+    return stock_flow.minimum_level_proposal(s.products, s.daily_stock, supplier_scorecard(spark, root), coverage)
+
+
+def outlet_replenishment(spark: SparkSession, root: str) -> DataFrame:
+    """What to send from the central warehouse to outlets that are low on a product."""
+    s = star(spark, root)
+    latest = s.recent_daily_stock()
+    return stock_flow.outlet_replenishment(latest, _outlet_stock(spark, root, s, latest))
 
 
 # -- incremental loads -------------------------------------------------------------------------
@@ -417,7 +457,7 @@ def append_stock_batch(spark: SparkSession, root: str) -> DataFrame:
     for boundary in delivery_months(s.landing.feed_files):
         up_to = spark.range(1).select(boundary.cast("timestamp_ntz")).first()[0]
         incremental.append_stock_deliveries(
-            spark, s.landing.feed_files, s.landing.product_snapshots, s.masters, up_to, database
+            spark, s.landing.feed_files, s.landing.product_snapshots, s.known_suppliers, up_to, database
         )
     return incremental.stored_stock(spark, database)
 
@@ -429,7 +469,7 @@ def upsert_dim_product(spark: SparkSession, root: str) -> DataFrame:
     for boundary in delivery_months(s.landing.feed_files):
         up_to = spark.range(1).select(boundary.cast("timestamp_ntz")).first()[0]
         incremental.upsert_dim_product(
-            spark, s.landing.feed_files, s.landing.product_snapshots, s.masters, up_to, database
+            spark, s.landing.feed_files, s.landing.product_snapshots, s.known_suppliers, up_to, database
         )
     return incremental.stored_products(spark, database).select(
         "SKU", "ProductKey", "SupplierName", "ProductName", "ProductType", "Brand", "CostPrice", "RetailPrice",

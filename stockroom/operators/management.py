@@ -114,12 +114,12 @@ def iso_week_summary(stock: DataFrame, sent: DataFrame, received: DataFrame) ->
     ).orderBy("WeekStart")
 
 
-def stock_by_location(stock: DataFrame, outlet_lines: DataFrame, locations: DataFrame, central: str) -> DataFrame:
-    """Stock units and value per date and outlet.
+def accepted_outlet_stock(stock: DataFrame, outlet_lines: DataFrame, locations: DataFrame, central: str) -> DataFrame:
+    """Stock rows of the outlets other than the central warehouse.
 
-    ``stock`` holds the central warehouse's stock, ``outlet_lines`` the text lines of the other outlets with
-    their ``business_date``. A line counts if its level is a number, its outlet is known and the central stock
-    lists the product on that date, whose prices value it. Lines that contradict each other all go.
+    ``outlet_lines`` are text lines with their ``business_date``. A line counts if its level is a number, its outlet
+    is known and the central stock lists the product on that date, whose prices value it. Lines that contradict each
+    other all go.
     """
     others = locations.filter(F.col("LocationName") != central).select("LocationName")
     lines = outlet_lines.filter(~F.col("product_sku").eqNullSafe(OUTLET_HEADER_SKU)).select(
@@ -136,12 +136,16 @@ def stock_by_location(stock: DataFrame, outlet_lines: DataFrame, locations: Data
         .filter("CurrentStockLevel = _most")
         .drop("_most")
     )
-    elsewhere = agreed.join(stock.select("FullDate", "SKU", "CostPrice", "RetailPrice"), ["FullDate", "SKU"])
+    return agreed.join(stock.select("FullDate", "SKU", "CostPrice", "RetailPrice"), ["FullDate", "SKU"])
+
+
+def stock_by_location(stock: DataFrame, outlet_stock: DataFrame) -> DataFrame:
+    """Stock units and value per date and outlet, from the central warehouse's and the other outlets' rows."""
     columns = ["FullDate", "LocationName", "CurrentStockLevel", "CostPrice", "RetailPrice"]
     level = F.col("CurrentStockLevel")
     return (
         stock.select(*columns)
-        .unionByName(elsewhere.select(*columns))
+        .unionByName(outlet_stock.select(*columns))
         .groupBy("FullDate", "LocationName")
         .agg(
             F.sum(level).alias("TotalUnits"),

@@ -23,6 +23,25 @@ masters AS (
     WHERE s.supplier_name IS NOT NULL AND trim(s.supplier_name) NOT IN ('NULL', '')
   ) GROUP BY lower(n)
 ),
+suppliers_clean AS (
+  SELECT DISTINCT nullif(trim(s.supplier_name), 'NULL') AS SupplierName, nullif(trim(s.description), 'NULL') AS Description,
+    nullif(trim(s.phone), 'NULL') AS Phone, nullif(trim(s.email), 'NULL') AS Email, nullif(trim(s.fax), 'NULL') AS Fax,
+    nullif(trim(s.first_line_address), 'NULL') AS Address, nullif(trim(s.post_code), 'NULL') AS PostCode,
+    nullif(trim(s.city), 'NULL') AS City, nullif(trim(s.country_id), 'NULL') AS Country
+  FROM supplier_feed s JOIN eff e ON s.file_id = e.file_id AND e.feed_kind = 'suppliers'
+),
+dim_supplier AS (
+  SELECT row_number() OVER (ORDER BY SupplierName) AS SupplierKey, * EXCLUDE (same_name) FROM (
+    SELECT *, count(*) OVER (PARTITION BY SupplierName) AS same_name FROM suppliers_clean
+  ) WHERE coalesce(SupplierName, '') <> '' AND same_name = 1
+    AND length(SupplierName) <= 100 AND coalesce(length(Description), 0) <= 255 AND coalesce(length(Phone), 0) <= 20
+    AND coalesce(length(Email), 0) <= 100 AND coalesce(length(Fax), 0) <= 20 AND coalesce(length(Address), 0) <= 255
+    AND coalesce(length(PostCode), 0) <= 10 AND coalesce(length(City), 0) <= 50 AND coalesce(length(Country), 0) <= 50
+),
+-- Spellings of suppliers that the dimension holds.
+known_suppliers AS (
+  SELECT mkey, master_name FROM masters WHERE master_name IN (SELECT SupplierName FROM dim_supplier)
+),
 locations AS (
   SELECT rtrim(outlet_name) AS loc_name, outlet_type, city, country,
          row_number() OVER (ORDER BY rtrim(outlet_name)) AS LocationKey
@@ -63,7 +82,7 @@ p_typed AS (
          WHEN regexp_full_match(l.date_discontinued_at, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
          THEN CAST(try_strptime(l.date_discontinued_at, '%d/%m/%Y') AS DATE) END AS c_discontinued,
     count(*) OVER (PARTITION BY l.snap, l.sku) AS same_key
-  FROM p_lines l LEFT JOIN masters m ON lower(trim(l.supplier_name)) = m.mkey
+  FROM p_lines l LEFT JOIN known_suppliers m ON lower(trim(l.supplier_name)) = m.mkey
 ),
 accepted AS (
   SELECT snap AS SnapshotDate, c_sku AS SKU, c_name AS ProductName, c_desc AS Description, c_cond AS Condition,
@@ -108,7 +127,7 @@ sent_t AS (
               THEN TRY_CAST(trim(s.ordered_qty) AS INTEGER) END AS ordered
   FROM sent_order_lines s JOIN eff e ON s.file_id = e.file_id AND e.feed_kind = 'sent_orders'
   LEFT JOIN products p ON s.product_sku = p.SKU
-  LEFT JOIN masters m ON lower(trim(s.supplier_name)) = m.mkey
+  LEFT JOIN known_suppliers m ON lower(trim(s.supplier_name)) = m.mkey
   LEFT JOIN locations l ON trim(s.destination_outlet) = l.loc_name
   WHERE s.purchase_order_code IS DISTINCT FROM 'PurchaseOrderCode'
 ),
@@ -139,7 +158,7 @@ received_t AS (
               THEN TRY_CAST(trim(r.received_qty) AS INTEGER) END AS got
   FROM received_order_lines r JOIN eff e ON r.file_id = e.file_id AND e.feed_kind = 'received_orders'
   LEFT JOIN products p ON r.product_sku = p.SKU
-  LEFT JOIN masters m ON lower(trim(r.supplier_name)) = m.mkey
+  LEFT JOIN known_suppliers m ON lower(trim(r.supplier_name)) = m.mkey
   LEFT JOIN locations l ON trim(r.destination_outlet_id) = l.loc_name
   WHERE r.purchase_order_code IS DISTINCT FROM 'PurchaseOrderCode'
 ),
@@ -156,21 +175,6 @@ received_po AS (
          CAST(received - sent AS INTEGER) AS LeadTimeDays
   FROM received_ok
 ),
-suppliers_clean AS (
-  SELECT DISTINCT nullif(trim(s.supplier_name), 'NULL') AS SupplierName, nullif(trim(s.description), 'NULL') AS Description,
-    nullif(trim(s.phone), 'NULL') AS Phone, nullif(trim(s.email), 'NULL') AS Email, nullif(trim(s.fax), 'NULL') AS Fax,
-    nullif(trim(s.first_line_address), 'NULL') AS Address, nullif(trim(s.post_code), 'NULL') AS PostCode,
-    nullif(trim(s.city), 'NULL') AS City, nullif(trim(s.country_id), 'NULL') AS Country
-  FROM supplier_feed s JOIN eff e ON s.file_id = e.file_id AND e.feed_kind = 'suppliers'
-),
-dim_supplier AS (
-  SELECT row_number() OVER (ORDER BY SupplierName) AS SupplierKey, * EXCLUDE (same_name) FROM (
-    SELECT *, count(*) OVER (PARTITION BY SupplierName) AS same_name FROM suppliers_clean
-  ) WHERE coalesce(SupplierName, '') <> '' AND same_name = 1
-    AND length(SupplierName) <= 100 AND coalesce(length(Description), 0) <= 255 AND coalesce(length(Phone), 0) <= 20
-    AND coalesce(length(Email), 0) <= 100 AND coalesce(length(Fax), 0) <= 20 AND coalesce(length(Address), 0) <= 255
-    AND coalesce(length(PostCode), 0) <= 10 AND coalesce(length(City), 0) <= 50 AND coalesce(length(Country), 0) <= 50
-),
 dim_product AS (
   SELECT row_number() OVER (ORDER BY a.SKU) AS ProductKey, d.SupplierKey, a.SKU, a.ProductName, a.Description,
     a.Condition, a.ProductType, a.Brand, a.Tags, a.CostPrice, a.RetailPrice, 2 AS MinStockLevel, a.IsActive,
@@ -538,16 +542,16 @@ UNRESOLVED_REFERENCES_SQL = _over_views(
     FROM product_snapshots p JOIN eff e ON p.file_id = e.file_id AND e.feed_kind = 'products'
     WHERE p.sku IS DISTINCT FROM 'SKU'
     UNION ALL
-    SELECT 'sent', s.supplier_name, s.product_sku, rtrim(s.destination_outlet)
+    SELECT 'sent', s.supplier_name, s.product_sku, s.destination_outlet
     FROM sent_order_lines s JOIN eff e ON s.file_id = e.file_id AND e.feed_kind = 'sent_orders'
     WHERE s.purchase_order_code IS DISTINCT FROM 'PurchaseOrderCode'
     UNION ALL
-    SELECT 'received', r.supplier_name, r.product_sku, rtrim(r.destination_outlet_id)
+    SELECT 'received', r.supplier_name, r.product_sku, r.destination_outlet_id
     FROM received_order_lines r JOIN eff e ON r.file_id = e.file_id AND e.feed_kind = 'received_orders'
     WHERE r.purchase_order_code IS DISTINCT FROM 'PurchaseOrderCode')
   SELECT Feed, 'supplier' AS Kind, supplier_name AS RawValue, CAST(count(*) AS BIGINT) AS Lines FROM lines l
   WHERE supplier_name IS NOT NULL AND supplier_name <> 'SupplierName'
-    AND NOT EXISTS (SELECT 1 FROM masters m WHERE m.mkey = lower(trim(l.supplier_name)) AND m.master_name IS NOT NULL)
+    AND NOT EXISTS (SELECT 1 FROM known_suppliers m WHERE m.mkey = lower(trim(l.supplier_name)))
   GROUP BY ALL
   UNION ALL
   SELECT Feed, 'sku', product_sku, CAST(count(*) AS BIGINT) FROM lines
@@ -555,7 +559,7 @@ UNRESOLVED_REFERENCES_SQL = _over_views(
   GROUP BY ALL
   UNION ALL
   SELECT Feed, 'outlet', outlet, CAST(count(*) AS BIGINT) FROM lines
-  WHERE Feed <> 'products' AND outlet IS NOT NULL AND outlet NOT IN (SELECT loc_name FROM locations)
+  WHERE Feed <> 'products' AND outlet IS NOT NULL AND trim(outlet) NOT IN (SELECT loc_name FROM locations)
   GROUP BY ALL"""
 )
 

@@ -98,13 +98,32 @@ def quarantine(star: Star) -> dict[str, DataFrame]:
     return {
         "dim_supplier": supplier,
         "dim_location": location,
-        "dim_product": product.limit(0),
         "fact_daily_stock": product,
         "fact_sent_purchase_orders": sent,
         "fact_received_purchase_orders": received,
     }
 
 
+def build_table(star: Star, name: str, database: str = "stockroom") -> DataFrame:
+    """Write one star table and the input rows it rejects (``rejected_<name>``); return the stored rows."""
+    spark = star.landing.feed_files.sparkSession
+    ensure_database(spark, database)
+    write_star_table(star.table(name), database, name)
+    rejected = quarantine(star).get(name)
+    if rejected is not None:
+        store_rejects(rejected, name, database)
+    return stored_table(spark, database, name)
+
+
+def store_rejects(rejects: DataFrame, name: str, database: str = "stockroom") -> DataFrame:
+    """Write rejected input rows as the table ``rejected_<name>`` and return the stored rows."""
+    spark = rejects.sparkSession
+    ensure_database(spark, database)
+    table = table_name(database, f"rejected_{name}")
+    rejects.write.mode("overwrite").saveAsTable(table)
+    return spark.table(table)
+
+
 def load_star_schema(star: Star, database: str = "stockroom", on_error: str = "quarantine") -> DataFrame:
     """Validate every rule, then write the seven star tables and the quarantine table.
 
@@ -160,13 +179,12 @@ def write_star_table(df: DataFrame, database: str, name: str) -> None:
 
 def read_star(spark: SparkSession, database: str = "stockroom") -> dict[str, DataFrame]:
     """The stored star tables with their declared columns."""
-    tables = {}
-    for name in STAR_TABLES:
-        df = spark.table(table_name(database, name))
-        if name in DECLARED_COLUMNS:
-            df = df.select(*DECLARED_COLUMNS[name])
-        tables[name] = df
-    return tables
+    return {name: stored_table(spark, database, name) for name in STAR_TABLES}
+
+
+def stored_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    df = spark.table(table_name(database, name))
+    return df.select(*DECLARED_COLUMNS[name]) if name in DECLARED_COLUMNS else df
 
 
 def load_audit(star: Star) -> DataFrame:
@@ -254,6 +272,13 @@ def publish_stored_reports(spark: SparkSession, star_database: str = "stockroom"
     return publish_views(spark, views_from_tables(read_star(spark, star_database)), database)
 
 
+def publish_report(spark: SparkSession, name: str, report: DataFrame, database: str = "stockroom_reports") -> DataFrame:
+    """Write one report as comma-separated text in its own table folder and return the stored rows."""
+    ensure_database(spark, database)
+    write_report(report, table_name(database, name))
+    return spark.table(table_name(database, name))
+
+
 def publish_views(spark: SparkSession, views: dict[str, DataFrame], database: str) -> DataFrame:
     """Write every report of the set from the three wide views."""
     ensure_database(spark, database)

@@ -89,6 +89,11 @@ class Star:
     def masters(self) -> DataFrame:
         return master_names(self.supplier_rows)
 
+    @cached_property
+    def known_suppliers(self) -> DataFrame:
+        """Master spellings of suppliers that the supplier dimension accepts; feed lines may name no others."""
+        return self.masters.join(self.supplier_rows_accepted.select("SupplierName"), "SupplierName", "left_semi")
+
     # -- dimensions ---------------------------------------------------------
     @cached_property
     def supplier_build(self):
@@ -132,7 +137,7 @@ class Star:
 
     @cached_property
     def snapshots(self):
-        return clean_product_snapshots(self.product_rows, self.masters)
+        return clean_product_snapshots(self.product_rows, self.known_suppliers)
 
     @cached_property
     def accepted_snapshots(self) -> DataFrame:
@@ -175,11 +180,11 @@ class Star:
 
     @cached_property
     def sent(self):
-        return clean_sent_orders(self.sent_rows, self.products, self.masters, self.locations)
+        return clean_sent_orders(self.sent_rows, self.products, self.known_suppliers, self.locations)
 
     @cached_property
     def received(self):
-        return clean_received_orders(self.received_rows, self.products, self.masters, self.locations)
+        return clean_received_orders(self.received_rows, self.products, self.known_suppliers, self.locations)
 
     @cached_property
     def dim_date(self) -> DataFrame:

@@ -15,7 +15,8 @@ ORDERED = {
     "supplier_lead_times",
 }
 ODD_SAMPLE = ["clean_product_snapshots", "received_po_view", "sent_po_view", "stock_by_supplier",
-              "order_receipt_matching", "resolve_feed_deliveries"]
+              "order_receipt_matching", "resolve_feed_deliveries", "unresolved_references", "build_dim_product",
+              "order_line_rejects", "product_feed_rejects"]
 
 
 def check(spark, root: str, name: str) -> None:

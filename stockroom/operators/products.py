@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.parsing import (
@@ -27,7 +27,6 @@ from stockroom.functions.parsing import (
     rule_list,
     too_long,
 )
-from stockroom.operators.keys import assign_keys
 from stockroom.operators.suppliers import conform
 from stockroom.sources.landing import PRODUCT_COLUMNS
 
@@ -86,13 +85,23 @@ def _optional_date(raw: str):
 
 
 def distinct_lines(product_rows: DataFrame) -> DataFrame:
-    """Non-header lines of effective deliveries, exact repeats of a date counted once."""
-    lines = apply_defaults(product_rows, PRODUCT_FEED_DEFAULTS).filter(~F.col("sku").eqNullSafe(PRODUCT_HEADER_SKU))
+    """Lines of effective deliveries that name a product, exact repeats of a date counted once."""
+    lines = apply_defaults(product_rows, PRODUCT_FEED_DEFAULTS).filter(F.col("sku") != PRODUCT_HEADER_SKU)
+    return _without_repeats(lines.repartition("sku"))
+
+
+def _without_repeats(lines: DataFrame) -> DataFrame:
+    """One row per date and content of a line, with the files (a few a day) that hold it."""
     return (
-        lines.repartition("sku")
-        .groupBy("business_date", *PRODUCT_COLUMNS)
-        .agg(F.min("file_id").alias("file_id"), F.min("delivered_at").alias("delivered_at"))
-        .select("file_id", "delivered_at", "business_date", *[F.col(c).alias(RAW + c) for c in PRODUCT_COLUMNS])
+        lines.groupBy("business_date", *PRODUCT_COLUMNS)
+        .agg(
+            F.min("file_id").alias("file_id"),
+            F.min("delivered_at").alias("delivered_at"),
+            F.collect_set("file_id").alias("file_ids"),
+        )
+        .select(
+            "file_id", "delivered_at", "file_ids", "business_date", *[F.col(c).alias(RAW + c) for c in PRODUCT_COLUMNS]
+        )
     )
 
 
@@ -102,15 +111,41 @@ def clean_product_snapshots(product_rows: DataFrame, masters: DataFrame) -> Snap
     ``product_rows`` are feed rows of effective product deliveries carrying
     ``business_date``; ``masters`` is the supplier master lookup. A line is
     accepted only when it breaks no rule; all lines of a (date, SKU) that has
-    several distinct lines are rejected.
+    several distinct lines are rejected. Rejects are listed for each file that
+    holds them.
+
+    Lines without a SKU are always rejected. They are checked apart, since
+    partitioning by SKU would bring them all to one task.
     """
-    lines = distinct_lines(product_rows)
+    same_key = Window.partitionBy("SnapshotDate", RAW + "sku")
+    checked = _checked(distinct_lines(product_rows), masters, F.count(F.lit(1)).over(same_key) > 1)
+    nameless = apply_defaults(product_rows, PRODUCT_FEED_DEFAULTS).filter("sku IS NULL")
+    # An accepted SKU is the raw text itself (the text NULL is rejected), so the
+    # raw column is kept under the cleaned name: the planner then knows the
+    # lines are already partitioned by SKU and later groupings and joins on SKU
+    # need no further shuffle.
+    kept = [F.col(RAW + "sku").alias("SKU") if c == "SKU" else F.col(c) for c in SNAPSHOT_COLUMNS]
+    accepted = checked.filter(F.size("Rules") == 0).select(*kept, "file_id", "delivered_at")
+    broken = checked.unionByName(_checked(_without_repeats(nameless), masters, F.lit(False))).filter(F.size("Rules") > 0)
+    rejects = broken.select(
+        F.explode("file_ids").alias("FileId"),
+        "SnapshotDate",
+        F.col(RAW + "sku").alias("SKU"),
+        "Rules",
+        *[RAW + c for c in PRODUCT_COLUMNS],
+    )
+    return SnapshotClean(accepted=accepted, rejects=rejects)
+
+
+def _checked(lines: DataFrame, masters: DataFrame, contradicted: Column) -> DataFrame:
+    """Typed lines with the sorted names of all rules they break."""
     lines = conform(lines, RAW + "supplier_name", masters)
     created, created_bad = _optional_date(RAW + "date_created_at")
     discontinued, discontinued_bad = _optional_date(RAW + "date_discontinued_at")
     typed = lines.select(
         "file_id",
         "delivered_at",
+        "file_ids",
         *[RAW + c for c in PRODUCT_COLUMNS],
         F.col("business_date").alias("SnapshotDate"),
         null_text(RAW + "sku").alias("SKU"),
@@ -146,7 +181,6 @@ def clean_product_snapshots(product_rows: DataFrame, masters: DataFrame) -> Snap
     length = F.lit(False)
     for name, limit in PRODUCT_LENGTHS.items():
         length = length | too_long(name, limit)
-    same_key = Window.partitionBy("SnapshotDate", RAW + "sku")
     rules = {
         "required": required,
         "number": number,
@@ -154,23 +188,9 @@ def clean_product_snapshots(product_rows: DataFrame, masters: DataFrame) -> Snap
         "date": F.col("_bad_date"),
         "supplier": F.col("SupplierName").isNull(),
         "length": length,
-        "duplicate_key": F.col(RAW + "sku").isNotNull() & (F.count(F.lit(1)).over(same_key) > 1),
+        "duplicate_key": contradicted,
     }
-    checked = typed.withColumn("Rules", rule_list(rules))
-    # An accepted SKU is the raw text itself (the text NULL is rejected), so the
-    # raw column is kept under the cleaned name: the planner then knows the
-    # lines are already partitioned by SKU and later groupings and joins on SKU
-    # need no further shuffle.
-    kept = [F.col(RAW + "sku").alias("SKU") if c == "SKU" else F.col(c) for c in SNAPSHOT_COLUMNS]
-    accepted = checked.filter(F.size("Rules") == 0).select(*kept, "file_id", "delivered_at")
-    rejects = checked.filter(F.size("Rules") > 0).select(
-        F.col("file_id").alias("FileId"),
-        "SnapshotDate",
-        F.col(RAW + "sku").alias("SKU"),
-        "Rules",
-        *[RAW + c for c in PRODUCT_COLUMNS],
-    )
-    return SnapshotClean(accepted=accepted, rejects=rejects)
+    return typed.withColumn("Rules", rule_list(rules))
 
 
 def latest_product_attributes(accepted: DataFrame) -> DataFrame:
@@ -182,12 +202,3 @@ def latest_product_attributes(accepted: DataFrame) -> DataFrame:
         F.lit(DEFAULT_MIN_STOCK_LEVEL).alias("MinStockLevel"),
         "LastSnapshotDate",
     )
-
-
-def build_dim_product(accepted: DataFrame, dim_supplier: DataFrame) -> DataFrame:
-    """Product dimension: latest snapshot per SKU, supplier key, keys in binary SKU order."""
-    products = latest_product_attributes(accepted).join(
-        dim_supplier.select("SupplierName", "SupplierKey"), "SupplierName", "left"
-    )
-    keyed = assign_keys(products, "ProductKey", ["SKU"])
-    return keyed.select(*DIM_PRODUCT_COLUMNS)

@@ -50,9 +50,10 @@ def test_views_have_their_facts_row_counts(spark, root):
 def test_product_lines_accepted_plus_rejected(spark, data_dir):
     root = f"{data_dir}/odd"
     star = jobs.star(spark, root)
-    from stockroom.operators.products import distinct_lines
+    from stockroom.sources.landing import PRODUCT_COLUMNS
 
-    distinct = distinct_lines(star.product_rows).count()
+    lines = star.product_rows.filter("NOT sku <=> 'SKU'")
+    distinct = lines.select("business_date", "file_id", *PRODUCT_COLUMNS).distinct().count()
     assert star.accepted_snapshots.count() + star.snapshots.rejects.count() == distinct
 
 
@@ -62,8 +63,9 @@ def test_unmatched_and_matched_receipts_make_up_the_view(spark, root):
     assert matched + unmatched == jobs.received_po_view(spark, root).count()
 
 
-def test_loaded_star_meets_every_declared_rule(spark, root):
-    violations = jobs.star_constraint_check(spark, root).filter("Violations > 0").collect()
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_loaded_star_meets_every_declared_rule(spark, data_dir, folder):
+    violations = jobs.star_constraint_check(spark, f"{data_dir}/{folder}").filter("Violations > 0").collect()
     assert violations == []
 
 

@@ -109,6 +109,17 @@ def test_product_lines_are_accepted_or_rejected_with_every_rule(spark):
     assert len(accepted) + len(rules) == 8
 
 
+def test_equal_rejects_are_listed_for_each_file_of_a_date(spark):
+    schema = "file_id long, business_date date, delivered_at timestamp_ntz, " + ", ".join(f"{c} string" for c in PRODUCT_COLUMNS)
+    day, arrived = dt.date(2024, 1, 5), dt.datetime(2024, 1, 6)
+    lines = [_line(), _line(sku=None), _line(sku="AB0002", is_active="2")]
+    rows = spark.createDataFrame([(i, day, arrived, *line) for i in (1, 2, 2) for line in lines], schema)
+    result = clean_product_snapshots(rows, master_names(_suppliers(spark)))
+    found = {(r["FileId"], r["SKU"]) for r in result.rejects.collect()}
+    assert found == {(1, None), (1, "AB0002"), (2, None), (2, "AB0002")}
+    assert result.rejects.count() == 4 and result.accepted.count() == 1
+
+
 def test_omitted_columns_take_defaults_but_explicit_nulls_stay(spark):
     day = dt.date(2024, 1, 5)
     columns = [c for c in PRODUCT_COLUMNS if c not in ("is_active", "cost_price")]

@@ -3,15 +3,15 @@
 A page is read into blocks of text, each with the path of tags that leads to it. Text length and punctuation are
 added up for each path: article paragraphs share a path with much text and many marks per block, while menus,
 captions and buttons have little. The ratios are smoothed over neighbouring blocks and fused, and blocks whose
-value lies above the page's threshold are the seeds. The smallest section that holds nearly all of the seeds'
-text is the article; headings, short paragraphs and lists within it belong to it although their own ratios are
-low. Parts that are never article text (navigation, forms, scripts, comments, ...) are left out beforehand.
+value lies above the page's threshold are the seeds. The article is the smallest section that holds all seeds, or
+the article or main element around it; headings, short paragraphs and lists within it belong to it although their own
+ratios are low. Parts that are never article text (navigation, forms, scripts, comments, ...) are left out beforehand.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -43,7 +43,6 @@ ENDS = {tag: {"li"} for tag in ["li"]} | {tag: {"dt", "dd"} for tag in ["dt", "d
 ENDS |= {"tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 PUNCTUATION = re.compile(r"[.,;:!?。，、؟]")
 WHITE = re.compile(r"[ \t\n\r\f\v\xa0]+")
-SEED_SHARE = 0.9
 
 
 class Element:
@@ -157,18 +156,16 @@ def main_text(html: str | None) -> str:
     if not found:
         return ""
     chosen = seeds(found)
-    held: dict[Element, int] = defaultdict(int)
-    total = 0
-    for (holder, text), seed in zip(found, chosen, strict=True):
-        if seed:
-            total += len(text)
-            above = holder
-            while above:
-                held[above] += len(text)
-                above = above.parent
-    # Deeper sections come later in the path, so the longest path that still holds nearly all is the smallest.
-    enough = [e for e, n in held.items() if n >= SEED_SHARE * total and (e.tag in SECTIONS or not e.parent)]
-    article = max(enough, key=lambda e: e.path.count("/"))
+    held: Counter[Element] = Counter()
+    for (holder, _), seed in zip(found, chosen, strict=True):
+        above = holder if seed else None
+        while above:
+            held[above] += 1
+            above = above.parent
+    total = int(chosen.sum())
+    # From the page down, all that hold every seed.
+    around = [e for e, n in reversed(held.items()) if n == total and (e.tag in SECTIONS or not e.parent)]
+    article = next((e for e in around if e.tag in ("article", "main")), around[-1])
     kept = []
     for holder, text in found:
         above = holder

@@ -24,6 +24,19 @@ def test_main_text_is_the_article(spark):
     assert found[6]["text"] == "plain text"
 
 
+LONG = "A long sentence, with marks, that goes on and on, as articles do. " * 30
+
+
+def test_articles_are_kept_whole():
+    inner = f"<article><h1>Title</h1><p>Lead</p><div class='body'><p>{LONG}</p><p>{LONG}</p></div></article>"
+    whole = ["Title", "Lead", LONG.strip(), LONG.strip()]
+    assert main_text.main_text(f"<body><div>Menu</div>{inner}</body>").split("\n") == whole
+    # One section holds far more than nine tenths of the text.
+    short = f"<section><h2>Short</h2><p>{LONG[:300]}</p></section>"
+    sections = f"<nav>Menu</nav><div><section><p>{LONG * 9}</p></section>{short}</div>"
+    assert main_text.main_text(sections).split("\n") == [(LONG * 9).strip(), "Short", LONG[:300].strip()]
+
+
 def test_archives_give_back_every_page(spark):
     pages = [(1, "http://a/ä", "<p>" + "x" * 5000), (2, None, None), (3, "http://b", ""), (4, "c", "é\r\n\r\n\n"), (5, "d", "é\r\n\r\n\n")]
     path = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}"

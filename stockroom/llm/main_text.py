@@ -5,7 +5,8 @@ added up for each path: article paragraphs share a path with much text and many
 captions and buttons have little. The ratios are smoothed over neighbouring blocks and fused, and blocks whose
 value lies above the page's threshold are the seeds. The article is the smallest section that holds all seeds, or
 the article or main element around it; headings, short paragraphs and lists within it belong to it although their own
-ratios are low. Parts that are never article text (navigation, forms, scripts, comments, ...) are left out beforehand.
+ratios are low. Parts that are never article text (navigation, forms, scripts, ...) are left out beforehand, and so are
+those whose class, id or role names such a part, unless they hold an article or most of the seeds.
 """
 
 from __future__ import annotations
@@ -46,10 +47,15 @@ WHITE = re.compile(r"[ \t\n\r\f\v\xa0]+")
 
 
 class Element:
-    """An open element: its tag, the path to it, its parent and whether its text is left out."""
+    """An element: its tag, the path to it, its parent and whether its text is left out.
 
-    def __init__(self, tag: str, path: str, parent: Element | None, left_out: bool):
+    ``part`` is the innermost element, from this one up, that is marked as part of the surroundings.
+    """
+
+    def __init__(self, tag: str, path: str, parent: Element | None, left_out: bool, is_part: bool = False):
         self.tag, self.path, self.parent, self.left_out = tag, path, parent, left_out
+        self.part: Element | None = self if is_part else parent and parent.part
+        self.holds_article = False
 
 
 def marked(attributes: list[tuple[str, str | None]]) -> bool:
@@ -64,21 +70,18 @@ def marked(attributes: list[tuple[str, str | None]]) -> bool:
 
 
 class Blocks(HTMLParser):
-    """Blocks of text with the element that holds each, in page order."""
+    """Blocks of text in page order, each as its pieces with the element that holds them."""
 
-    def __init__(self, use_marks: bool):
+    def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.use_marks = use_marks
         self.open = [Element("", "", None, False)]
-        self.found: list[tuple[Element, str]] = []
-        self.parts: list[str] = []
-        self.holder = self.open[0]
+        self.found: list[list[tuple[Element, str]]] = []
+        self.pieces: list[tuple[Element, str]] = []
 
     def end_block(self) -> None:
-        text = WHITE.sub(" ", "".join(self.parts)).strip(" ")
-        if text:
-            self.found.append((self.holder, text))
-        self.parts = []
+        if self.pieces:
+            self.found.append(self.pieces)
+            self.pieces = []
 
     def pop(self, tags: set[str], within: set[str]) -> None:
         """Close the innermost open element of ``tags``, unless one of ``within`` stands before it."""
@@ -92,7 +95,8 @@ class Blocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
             if tag in ("br", "img", "wbr"):
-                self.parts.append("" if tag == "wbr" else " ")
+                if tag != "wbr" and self.pieces:
+                    self.pieces.append((self.pieces[-1][0], " "))
                 return
         else:
             self.end_block()
@@ -104,10 +108,14 @@ class Blocks(HTMLParser):
         above = self.open[-1]
         inside_article = "/article" in above.path or "/main" in above.path
         left_out = above.left_out or tag in LEFT_OUT or (tag == "header" and not inside_article)
-        if self.use_marks and tag not in ("html", "body", "main", "article"):
-            left_out = left_out or marked(attrs)
+        is_part = not left_out and marked(attrs)
+        if tag in ("main", "article") and not left_out and (tag == "main" or not is_part):
+            # A comment or teaser may be an article too, but its class says so.
+            for element in self.open:
+                element.holds_article = True
         path = above.path if tag in INLINE else f"{above.path}/{tag}"
-        self.open.append(Element(tag, path, above, left_out))
+        is_part = is_part and tag not in ("html", "body", "main", "article")
+        self.open.append(Element(tag, path, above, left_out, is_part))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -116,20 +124,46 @@ class Blocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1].left_out:
-            if not self.parts:
-                self.holder = self.open[-1]
-            self.parts.append(data)
+            self.pieces.append((self.open[-1], data))
 
     def close(self) -> None:
         super().close()
         self.end_block()
 
 
-def blocks(html: str, use_marks: bool) -> list[tuple[Element, str]]:
-    parser = Blocks(use_marks)
+def joined(found: list[list[tuple[Element, str]]]) -> list[tuple[Element, str]]:
+    """The text of each block that has any, with the element that holds its first piece."""
+    texts = [(pieces[0][0], WHITE.sub(" ", "".join([text for _, text in pieces])).strip(" ")) for pieces in found if pieces]
+    return [(holder, text) for holder, text in texts if text]
+
+
+def blocks(html: str) -> list[tuple[Element, str]]:
+    """Blocks of text, without the parts that are marked as surroundings and hold neither an article nor most seeds."""
+    parser = Blocks()
     parser.feed(html)
     parser.close()
-    return parser.found
+    found = joined(parser.found)
+    if not any(holder.part for pieces in parser.found for holder, _ in pieces):
+        return found
+    held: Counter[Element] = Counter()
+    total, has_article = 0, False
+    for (holder, text), seed in zip(found, seeds(found) if found else (), strict=True):
+        if seed:
+            total += len(text)
+            has_article |= not holder.part and ("/article" in holder.path or "/main" in holder.path)
+            part = holder.part
+            while part:
+                held[part] += len(text)
+                part = part.parent.part
+
+    def stays(element: Element) -> bool:
+        part = element.part
+        # Beside an article, even a longer part such as its comments is none.
+        while part and (part.holds_article or (2 * held[part] > total and not has_article)):
+            part = part.parent.part
+        return not part
+
+    return joined([[piece for piece in pieces if stays(piece[0])] for pieces in parser.found]) or found
 
 
 def smooth(values: np.ndarray) -> np.ndarray:
@@ -152,7 +186,7 @@ def seeds(found: list[tuple[Element, str]]) -> np.ndarray:
 
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty for a page without text."""
-    found = blocks(html or "", True) or blocks(html or "", False)
+    found = blocks(html or "")
     if not found:
         return ""
     chosen = seeds(found)

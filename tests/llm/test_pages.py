@@ -37,6 +37,19 @@ def test_articles_are_kept_whole():
     assert main_text.main_text(sections).split("\n") == [(LONG * 9).strip(), "Short", LONG[:300].strip()]
 
 
+def test_marks_around_an_article_do_not_drop_it():
+    surroundings = f"<div class='sidebar'><p>Side, text.</p></div><div id='comments'><p>{LONG}</p><p>{LONG}</p></div>"
+    for name in ("content has-sidebar", "post comments-open"):
+        for tag in ("article", "main"):
+            page = f"<p>Stray line.</p><div class='{name}'><{tag}><h1>Title</h1><p>{LONG}</p></{tag}></div>"
+            assert LONG.strip() in main_text.main_text(page)
+        page = f"<p>Stray line.</p><div class='{name}'><h1>Title</h1><p>{LONG}</p><div class='share'>Share</div></div>"
+        found = main_text.main_text(page).split("\n")
+        assert found[-2:] == ["Title", LONG.strip()]
+    page = f"<article><h1>Title</h1><p>{LONG}</p></article>{surroundings}"
+    assert main_text.main_text(page).split("\n") == ["Title", LONG.strip()]
+
+
 def test_archives_give_back_every_page(spark):
     pages = [(1, "http://a/ä", "<p>" + "x" * 5000), (2, None, None), (3, "http://b", ""), (4, "c", "é\r\n\r\n\n"), (5, "d", "é\r\n\r\n\n")]
     path = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}"

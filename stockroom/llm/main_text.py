@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 #: Elements whose text is never part of an article.
 LEFT_OUT = set(
-    "head script style noscript template nav footer aside form button select textarea option label menu dialog svg "
+    "head title script style noscript template nav footer aside form button select textarea option label menu dialog svg "
     "math iframe object audio video canvas map".split()
 )
 #: Words in a class, id or role that mark such parts; those that end in * stand for all that begin so.
@@ -33,6 +33,8 @@ MARKS = set(
     "complementary contentinfo".split()
 )
 STARTS = tuple(m[:-1] for m in MARKS if m.endswith("*"))
+#: Elements that can stand in a head; any other ends it, as its end tag may be omitted.
+IN_HEAD = set("html head base basefont bgsound link meta title style script noscript noframes template".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q ruby rt s samp small span strike strong "
@@ -93,6 +95,8 @@ class Blocks(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.pop({"head"}, {"template"} if tag == "body" else {"template", "noscript"})
         if tag in INLINE:
             if tag in ("br", "img", "wbr"):
                 if tag != "wbr" and self.pieces:
@@ -123,6 +127,8 @@ class Blocks(HTMLParser):
         self.pop({tag}, set() if tag not in INLINE else SECTIONS)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self.open.pop()
         if not self.open[-1].left_out:
             self.pieces.append((self.open[-1], data))
 

@@ -50,6 +50,15 @@ def test_marks_around_an_article_do_not_drop_it():
     assert main_text.main_text(page).split("\n") == ["Title", LONG.strip()]
 
 
+def test_heads_may_lack_their_tags():
+    pixel = "<noscript><img src='x'>No script</noscript>"
+    for head in ("<head><title>T</title>", "<title>T</title>", f"<head>{pixel}<title>T</title><meta charset='utf-8'>"):
+        for body in ("<body>", ""):
+            for start, end in (("<p>", "</p>"), ("<article><p>", "</article>"), ("", "")):
+                page = f"<html>{head}{body}{start}{LONG}{end}</html>"
+                assert main_text.main_text(page) == LONG.strip()
+
+
 def test_archives_give_back_every_page(spark):
     pages = [(1, "http://a/ä", "<p>" + "x" * 5000), (2, None, None), (3, "http://b", ""), (4, "c", "é\r\n\r\n\n"), (5, "d", "é\r\n\r\n\n")]
     path = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}"

@@ -40,6 +40,8 @@ MIN_CHARS_FOR_CLASSES = 800
 MIN_WORDS_FOR_COMMON = 30
 MAX_CLASS_DISTANCE = 0.15
 MAX_WORD_DISTANCE = 0.3
+MIN_WORDS_FOR_COMMON_ALONE = 200
+MAX_WORD_DISTANCE_ALONE = 0.35
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -164,11 +166,13 @@ def strange() -> Column:
     """Whether a text lies too far from all references.
 
     Characters alone decide where there are many. In a shorter text a few phone numbers or keys shift them, so
-    there the common words must be missing too; below MIN_WORDS_FOR_COMMON words neither says enough.
+    there the common words must be missing too; below MIN_WORDS_FOR_COMMON words neither says enough. From
+    MIN_WORDS_FOR_COMMON_ALONE words on, common words alone decide too: keyword lists have ordinary characters.
     """
     characters = F.col("class_distance") > MAX_CLASS_DISTANCE
     words = (F.col("n_words") >= MIN_WORDS_FOR_COMMON) & (F.col("word_distance") > MAX_WORD_DISTANCE)
-    return characters & ((F.col("word_chars") >= MIN_CHARS_FOR_CLASSES) | words)
+    no_prose = (F.col("n_words") >= MIN_WORDS_FOR_COMMON_ALONE) & (F.col("word_distance") > MAX_WORD_DISTANCE_ALONE)
+    return characters & ((F.col("word_chars") >= MIN_CHARS_FOR_CLASSES) | words) | no_prose
 
 
 def judge(docs: DataFrame, id_column: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:

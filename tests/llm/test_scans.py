@@ -79,3 +79,14 @@ def test_quality_counts_and_verdicts(spark, odd_docs, odd_texts):
     judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     strange = {r["doc_id"] for r in judged.filter("class_distance > 0.15").collect()}
     assert strange == {40}
+
+
+def test_long_keyword_lists_are_no_prose(spark):
+    random.seed(2)
+    # Made-up texts: prose with common words, and a list of words without any.
+    texts = [" ".join(random.choices(WORDS, k=400)) + "." for _ in range(40)]
+    texts.append(" ".join("".join(random.choices("abcdefghilmnoprstu", k=random.randint(2, 6))) for _ in range(400)) + ".")
+    rows = [(i, t, "en") for i, t in enumerate(texts)]
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r["doc_id"] for r in judged if not r["kept"]} == {40}
+    assert all(r["class_distance"] < quality.MAX_CLASS_DISTANCE for r in judged)

@@ -3,8 +3,8 @@
 For every text, its characters are counted by class and its common words by word. Summed over the corpus, the
 counts of each language form its reference. A text is kept if its histograms lie near those of some language by
 Jensen-Shannon distance. Short texts say little about their distribution, so each histogram only counts from a
-minimum size on. A few plain rules on length and repetition come first. Texts in a language without a list in
-COMMON_WORDS are measured against the listed ones.
+minimum size on. A few plain rules on length and repetition come first. In languages without a list in COMMON_WORDS
+only the characters count, and where a language has no reference the plain rules alone decide.
 """
 
 from __future__ import annotations
@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 from stockroom.session import stored
 
-#: The most frequent function words of each language that has a reference.
+#: The most frequent function words of languages.
 COMMON_WORDS = {
     "en": "the of and to in a is that for it as was with be by on not he his but at are this have from or had an they which one you were all we her she there would their",
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an werden aus er hat dass sie nach wird bei einer um am sind noch wie einem",
     "fr": "de la le et les des en un du une que est pour qui dans a par plus pas au sur ne se ce il sont avec ou son aux d'un cette d'une ont ses mais comme on tout nous sa",
     "es": "de la que el en y a los del se las por un para con no una su al lo como más pero sus le ya o este sí porque esta entre cuando muy sin sobre también me hasta hay",
 }
+#: Codes for texts in no, several or an unknown language.
+NO_LANGUAGE = ("", "mul", "und", "zxx")
 WORDS = sorted({word for words in COMMON_WORDS.values() for word in words.split()})
 WORD_NUMBERS = {word.encode(): i for i, word in enumerate(WORDS)}
 SYMBOLS = "#*$%&|<>"
@@ -34,6 +36,8 @@ HISTOGRAMS = {"classes": CLASSES, "common": len(WORDS) + 1}
 EDGES = b".,;:!?\"'()"
 WHITE = " \t\n\v\f\r"
 
+#: Fewer texts than these say too little about a language without a word list.
+MIN_TEXTS_FOR_REFERENCE = 20
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 MIN_CHARS_FOR_CLASSES = 800
@@ -136,27 +140,43 @@ def js_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
 
 
 def language_references(usable: DataFrame, language: str) -> dict[str, dict[str, np.ndarray]]:
-    """Summed histograms of the texts of each language in COMMON_WORDS."""
+    """Summed histograms of the texts of each language."""
     sums = {
         name: [F.sum(F.get(name, F.lit(i))) for i in range(size)] for name, size in HISTOGRAMS.items()
     }
-    known = usable.filter(F.col(language).isin(*COMMON_WORDS))
-    rows = known.groupBy(language).agg(*[F.array(*columns).alias(name) for name, columns in sums.items()]).collect()
+    known = usable.filter(~F.col(language).isin(*NO_LANGUAGE))
+    found = known.groupBy(language).agg(
+        F.count(F.lit(1)).alias("_texts"), *[F.array(*columns).alias(name) for name, columns in sums.items()]
+    )
+    enough = F.col(language).isin(*COMMON_WORDS) | (F.col("_texts") >= MIN_TEXTS_FOR_REFERENCE)
+    rows = found.filter(enough).collect()
     return {r[language]: {name: np.array(r[name], np.float64) for name in HISTOGRAMS} for r in rows}
 
 
-def with_distances(counted: DataFrame, references: dict[str, dict[str, np.ndarray]]) -> DataFrame:
-    """Add ``class_distance`` and ``word_distance`` from the nearest reference; without references both are 0."""
+def with_distances(counted: DataFrame, references: dict[str, dict[str, np.ndarray]], language: str) -> DataFrame:
+    """Add ``class_distance`` and ``word_distance`` from the nearest reference.
+
+    That is one of a language in COMMON_WORDS or of the text's own. Both are 0 for texts whose language has no
+    reference, and ``word_distance`` is for those whose language has no word list.
+    """
+    listed = [reference for name, reference in references.items() if name in COMMON_WORDS]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nearest = []
+            spoken, nearest = np.array(batch[language].to_pylist(), object), []
             for name, size in HISTOGRAMS.items():
                 counts = batch[name].flatten().to_numpy().reshape(-1, size).astype(np.float64)
-                found = [js_distance(counts, reference[name]) for reference in references.values()]
-                nearest.append(pa.array(np.min(found, axis=0) if found else np.zeros(len(counts))))
+                found = [js_distance(counts, reference[name]) for reference in listed]
+                nearest.append(np.min(found, axis=0) if found else np.ones(len(counts)))
+                for other in set(spoken) - set(COMMON_WORDS) | set(COMMON_WORDS) - set(references):
+                    rows = np.flatnonzero(spoken == other)
+                    if name == "classes" and other in references:
+                        own = js_distance(counts[rows], references[other][name])
+                        nearest[-1][rows] = np.minimum(nearest[-1][rows], own)
+                    else:
+                        nearest[-1][rows] = 0
             names = [*batch.schema.names, "class_distance", "word_distance"]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *nearest], names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, nearest)], names)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in counted.schema)
     return counted.mapInArrow(rows, f"{schema}, class_distance double, word_distance double")
@@ -179,8 +199,8 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text: str = "text", langua
     """One row per document: its id, the five counts, ``base_failed``, both distances and ``kept``.
 
     ``base_failed``: fewer than MIN_WORDS words, or more than MAX_REPEATED_PERCENT of them in repeated
-    five-word windows. A null text counts as an empty one. A corpus without any text in a known language has
-    no reference, and then the plain rules alone decide. References are drawn up twice, the second time without
+    five-word windows. A null text counts as an empty one. Where a text's language is unknown or has no
+    reference, the plain rules alone decide. References are drawn up twice, the second time without
     the texts that were far from the first ones, so that junk has no part in what counts as usual.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (
@@ -189,6 +209,6 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text: str = "text", langua
     counted = stored(with_counts(docs, [id_column, language], text).withColumn("base_failed", failed), "text-counts")
     usable = counted.filter(~F.col("base_failed"))
     first = language_references(usable, language)
-    references = language_references(with_distances(usable, first).filter(~strange()), language)
-    measured = with_distances(counted, references).drop(language, *HISTOGRAMS)
+    references = language_references(with_distances(usable, first, language).filter(~strange()), language)
+    measured = with_distances(counted, references, language).drop(language, *HISTOGRAMS)
     return measured.withColumn("kept", ~F.col("base_failed") & ~strange())

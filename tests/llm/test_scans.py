@@ -90,3 +90,18 @@ def test_long_keyword_lists_are_no_prose(spark):
     judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
     assert {r["doc_id"] for r in judged if not r["kept"]} == {40}
     assert all(r["class_distance"] < quality.MAX_CLASS_DISTANCE for r in judged)
+
+
+def test_every_language_has_its_own_reference(spark):
+    random.seed(4)
+
+    def sentences(count):
+        return " ".join("".join(random.choices("春夏秋冬山川草木花鳥風月", k=60)) + "。" for _ in range(count))
+
+    # Made-up texts: English prose, Chinese characters in long sentences, one text in a rare language, and junk.
+    texts = [(" ".join(random.choices(WORDS, k=300)) + ".", "en") for _ in range(40)]
+    texts += [(sentences(16), "zh") for _ in range(200)] + [(sentences(16), "ja"), (sentences(16), None)]
+    texts += [(" ".join(f"{i}#$%&{i * 7}" for i in range(200)), lang) for lang in ("zh", "en")]
+    rows = [(i, *t) for i, t in enumerate(texts)]
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r["doc_id"] for r in judged if not r["kept"]} == {242, 243}

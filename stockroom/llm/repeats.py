@@ -9,7 +9,8 @@ if their anchors are equal, and neighbouring strings mostly share one. Nearly al
 2. Only where stretches agree in the anchor but not in whole, at the edges of a repeated passage, the hashes of
    all single strings are compared, once for each different stretch.
 
-All comparisons are grouped by hashes; hot anchors are split by the place of the anchor in the string.
+All comparisons are grouped by hashes. The strings of an anchor are split by the place of the anchor in them, and those
+of a hot anchor by their own hashes, into as many parts as their number asks for.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ ANCHOR_BYTES = 64
 POSITION_BITS = 31
 OFFSET_BLOCK = 32
 STRINGS_PER_GROUP = 1 << 20
+STRINGS_PER_PART = 1 << 18
 BYTE_VALUES = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -136,8 +138,10 @@ def strings_of(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 
     One row per stretch and block of distances between string and anchor: ``anchor``, ``block``, ``doc``,
     ``first`` and ``hashes``. Equal strings are equally far from equal anchors, so blocks can be compared apart.
+    Where ``parts`` is more than 1, ``block`` is drawn from each string's own hash instead, and a row holds
+    neighbouring strings of the same block.
     """
-    asked = wanted.groupBy("doc").agg(F.collect_list(F.struct("first", "more", "reach", "anchor")).alias("asked"))
+    asked = wanted.groupBy("doc").agg(F.collect_list(F.struct("first", "more", "reach", "anchor", "parts")).alias("asked"))
     names = ["anchor", "block", "doc", "first", "hashes"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,6 +151,12 @@ def strings_of(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
                 for stretch in asked.as_py():
                     start = stretch["first"]
                     last, at = start + stretch["more"], start + stretch["reach"]
+                    if stretch["parts"] > 1:
+                        own = ((hashes[start : last + 1] >> np.uint64(32)) % np.uint64(stretch["parts"])).astype(np.int64)
+                        edges = [*np.flatnonzero(np.diff(own, prepend=-1)).tolist(), len(own)]
+                        for a, b in zip(edges, edges[1:]):
+                            out.append((stretch["anchor"], int(own[a]), start + a, hashes[start + a : start + b].tobytes()))
+                        continue
                     while start <= last:
                         block = (at - start) // OFFSET_BLOCK
                         end = min(last, at - block * OFFSET_BLOCK) + 1
@@ -167,9 +177,10 @@ def repeated_strings(strings: DataFrame, groups: int, length: int) -> DataFrame:
     kind = strings.schema["doc"].dataType.simpleString()
 
     def spans(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(h.as_buffer(), np.uint64) for h in table["hashes"]]
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-        hashes = np.concatenate(parts)
+        parts = table["hashes"].combine_chunks()
+        edges = np.frombuffer(parts.buffers()[1], np.int32)[parts.offset : parts.offset + len(parts) + 1].astype(np.int64)
+        sizes = np.diff(edges) // 8
+        hashes = np.frombuffer(parts.buffers()[2], np.uint64, sizes.sum(), edges[0])
         order = np.argsort(hashes)
         same = np.diff(hashes[order]) == 0
         repeated = np.zeros(len(hashes), bool)
@@ -206,9 +217,13 @@ def repeated_spans(docs: DataFrame, id_column: str, text: str, length: int = LEN
         .select("doc", F.col("first").alias("start"), (F.col("first") + F.col("more") + length).alias("end"))
     )
     # Different stretches around one anchor are compared string by string, unless all of them are repeated anyway.
-    partial = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("times").alias("least"))
-    partial = partial.filter("n > 1 and least = 1").select("anchor")
-    wanted = stored(kinds.join(partial, "anchor").select("anchor", "sample.*"), "edges")
+    partial = kinds.groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("times").alias("least"),
+        F.ceil(F.sum(F.col("sample.more") + 1) / STRINGS_PER_PART).alias("parts"),
+    )
+    partial = partial.filter("n > 1 and least = 1").select("anchor", "parts")
+    wanted = stored(kinds.join(partial, "anchor").select("anchor", "parts", "sample.*"), "edges")
     count = wanted.agg(F.sum(F.col("more") + 1)).first()[0] or 0
     strings = strings_of(texts, wanted, length)
     return complete.union(repeated_strings(strings, count // STRINGS_PER_GROUP + 1, length))

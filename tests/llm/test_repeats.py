@@ -60,6 +60,25 @@ def test_repeated_strings_go(spark):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_strings_around_a_common_line_are_spread(spark, monkeypatch):
+    random.seed(6)
+    letters = lambda n: "".join(random.choices("abcdé ", k=n))
+    line = letters(70)
+    # Made-up texts around one line; some share more than the line.
+    texts = [letters(40) + line + letters(40) for _ in range(200)]
+    texts += [letters(30) + texts[i][35:100] + texts[i][100 : 100 + i] + letters(30) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    compared, compare = [], repeats.repeated_strings
+    monkeypatch.setattr(repeats, "repeated_strings", lambda strings, *rest: compared.append(strings) or compare(strings, *rest))
+    monkeypatch.setattr(repeats, "STRINGS_PER_PART", 100)
+    found = repeats.remove_repeats(docs, length=100).orderBy("doc_id").collect()
+    assert [bytes(r["kept"]) for r in found] == bytes_left(texts, 100)
+    sizes = Counter()
+    for row in compared[0].collect():
+        sizes[row["anchor"], row["block"]] += len(row["hashes"]) // 8
+    assert sum(sizes.values()) > 3000 and max(sizes.values()) < 300
+
+
 def test_near_copies_form_groups(spark, odd_docs, monkeypatch):
     monkeypatch.setattr(fingerprints, "NODE_ROWS", 16)
     random.seed(5)

@@ -7,7 +7,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm import fingerprints, licenses, line_windows, main_text, mixing, phrases, quality, repeats, sharding, warc
+from stockroom.llm import (
+    fingerprints,
+    hard_negatives,
+    licenses,
+    line_windows,
+    main_text,
+    mixing,
+    phrases,
+    quality,
+    repeats,
+    sharding,
+    warc,
+)
 from stockroom.llm.license_texts import NOTICES
 from stockroom.session import checkpoint_dir, stored
 from stockroom.llm.words import count_words
@@ -100,3 +112,10 @@ def remove_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("kept", 256).alias("kept_sha256"),
         "spans",
     )
+
+
+def mine_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh label is shifted, as noise the mining has to stand."""
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, root, "embeddings").withColumn("label", shifted)
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from stockroom.llm import (
     repeats,
     sharding,
     warc,
+    word_pieces,
 )
 from stockroom.llm.license_texts import NOTICES
 from stockroom.session import checkpoint_dir, stored
@@ -119,3 +121,20 @@ def mine_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
     shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     vectors = table(spark, root, "embeddings").withColumn("label", shifted)
     return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
+
+
+def encode_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to.
+
+    ``tokenizer`` is a tokenizer file the driver can read, by default the one in the folder ``TOKENIZER_DIR`` names.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = word_pieces.WordPieces.from_file(path)
+    encoded = table(spark, root, "documents").select("doc_id", word_pieces.encode(F.col("text"), pieces).alias("ids"))
+    decoded = encoded.withColumn("decoded", word_pieces.decode(F.col("ids"), pieces))
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )

@@ -66,7 +66,7 @@ class AnchorBlock:
         rows = rows.combine_chunks()
         self.ids, self.labels = (np.asarray(rows[name], np.int64) for name in ("id", "label"))
         self.vectors = np.floor(matrix(rows["vector"].combine_chunks()) * scale)
-        self.scale = scale
+        self.scale, self.scores_at_once = scale, SCORES_AT_ONCE
         #: One column for each positive; NaN where an anchor has fewer.
         self.positives: np.ndarray | None = None
 
@@ -74,7 +74,7 @@ class AnchorBlock:
         """First anchor, scores, and whether labels and ids are equal, for some anchors and all rows of a batch."""
         vectors = np.floor(matrix(batch["vector"], self.vectors.shape[1]) * self.scale)
         ids, labels = (np.asarray(batch[name], np.int64) for name in ("id", "label"))
-        step = max(1, SCORES_AT_ONCE // max(1, len(ids)))
+        step = max(1, self.scores_at_once // max(1, len(ids)))
         for at in range(0, len(self.ids), step):
             some = slice(at, at + step)
             yield at, self.vectors[some] @ vectors.T, self.labels[some, None] == labels, self.ids[some, None] == ids

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stockroom.llm import (
     fingerprints,
     hard_negatives,
+    hash_trees,
     licenses,
     line_windows,
     main_text,
@@ -24,7 +25,7 @@ from stockroom.llm import (
 )
 from stockroom.llm.license_texts import NOTICES
 from stockroom.session import checkpoint_dir, stored
-from stockroom.llm.words import count_words
+from stockroom.llm.words import ascii_lower, count_words
 
 SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -138,3 +139,16 @@ def encode_documents(spark: SparkSession, root: str, tokenizer: str | None = Non
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def prove_documents(spark: SparkSession, root: str, block_levels: int = hash_trees.BLOCK_LEVELS) -> DataFrame:
+    """A hash tree over all documents, checked against a copy in which some texts were changed.
+
+    The copy has every fifth document, by a hash of its id, in lower case. Its changed texts must fail the check.
+    """
+    docs = table(spark, root, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    leaf = hash_trees.row_digest(*fields, "text")
+    found = F.when(changed, hash_trees.row_digest(*fields, ascii_lower(F.col("text")))).otherwise(leaf)
+    return hash_trees.manifest(docs, leaf, found, block_levels=block_levels)

@@ -1,6 +1,6 @@
 """Byte-pair encoding of texts into token ids, and back.
 
-Words repeat, so a partition encodes each distinct word once. All new words of a batch lie side by side in one
+Words repeat, so a task encodes a word once as long as it remembers it. All new words of many texts lie side by side in one
 sequence of symbols, with an index from every mergeable pair to the places where it stands. The ranks that occur are
 applied in ascending order, each at all its places at once, and a merge adds the pairs it creates to the index. No word
 is scanned again for its next merge, however long it is.
@@ -25,7 +25,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Distinct pieces between white space that a task remembers before it starts anew.
-PIECES_REMEMBERED = 1_000_000
+PIECES_REMEMBERED = 500_000
+#: Texts whose new words are encoded together.
+TEXTS_AT_ONCE = 1_000
 
 
 def byte_characters() -> list[str]:
@@ -94,6 +96,8 @@ class WordPieces:
         special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
 
         def plain(pieces: list[str]) -> list[list[str]]:
+            if not pieces:
+                return []
             # No step reaches across a blank, so all pieces take them together.
             text = " ".join(pieces)
             for step in steps:
@@ -184,7 +188,7 @@ def between_spaces(text: str | None) -> list[str]:
     if text is None:
         return []
     if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # separators to Python alone
-        return regex.split(r"\s+", text)
+        return [piece for piece in regex.split(r"\s+", text) if piece]
     return text.split()
 
 
@@ -208,14 +212,18 @@ def encode(text: Column, pieces: WordPieces) -> Column:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         split, known = pieces.splitter(), {}
         for batch in batches:
-            new = set()
-            for text in batch:
-                new.update(between_spaces(text.as_py()))
-            new.difference_update(known)
-            if len(known) + len(new) > PIECES_REMEMBERED:
-                known, new = {}, {piece for text in batch for piece in between_spaces(text.as_py())}
-            known.update(encode_pieces(new, split, pieces))
-            yield pa.array([b"".join(map(known.__getitem__, between_spaces(t.as_py()))) for t in batch], pa.binary())
+            out = []
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                texts = batch.slice(at, TEXTS_AT_ONCE)
+                if len(known) > PIECES_REMEMBERED:
+                    known = {}
+                new = set()
+                for text in texts:
+                    new.update(between_spaces(text.as_py()))
+                new.difference_update(known)
+                known.update(encode_pieces(new, split, pieces))
+                out.extend(b"".join(map(known.__getitem__, between_spaces(text.as_py()))) for text in texts)
+            yield pa.array(out, pa.binary())
 
     return encoded(text)
 

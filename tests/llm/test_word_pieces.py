@@ -30,6 +30,7 @@ def expected(path: str, texts: list[str | None]) -> list[tuple[list[int], str]]:
 
 def test_ids_and_texts_are_those_of_the_library(spark, tokenizer_file, odd_texts, monkeypatch):
     monkeypatch.setattr(word_pieces, "PIECES_REMEMBERED", 300)
+    monkeypatch.setattr(word_pieces, "TEXTS_AT_ONCE", 100)
     draw = random.Random(5)
     texts = [*odd_texts, "a" * 5000, "ab" * 5000 + "!" * 999, "x<|endoftext|>Y", "<|endoftext|>" * 3]
     for i in range(3000):

@@ -16,7 +16,7 @@ import itertools
 import json
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Distinct pieces between white space that a task remembers before it starts anew.
-PIECES_REMEMBERED = 500_000
-#: Texts whose new words are encoded together.
+PIECES_REMEMBERED = 300_000
+#: Texts converted together.
 TEXTS_AT_ONCE = 1_000
 
 
@@ -192,6 +192,11 @@ def between_spaces(text: str | None) -> list[str]:
     return text.split()
 
 
+def in_parts(batch: pa.Array, convert: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """``convert`` applied to some texts at a time, so that few of them are in memory as Python objects."""
+    return pa.concat_arrays([convert(batch.slice(at, TEXTS_AT_ONCE)) for at in range(0, max(1, len(batch)), TEXTS_AT_ONCE)])
+
+
 def encode_pieces(new: set[str], split, pieces: WordPieces) -> Iterator[tuple[str, bytes]]:
     """Each piece of text with its packed token ids."""
     new = list(new)
@@ -211,19 +216,18 @@ def encode(text: Column, pieces: WordPieces) -> Column:
     @F.arrow_udf("binary")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         split, known = pieces.splitter(), {}
-        for batch in batches:
-            out = []
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                texts = batch.slice(at, TEXTS_AT_ONCE)
-                if len(known) > PIECES_REMEMBERED:
-                    known = {}
-                new = set()
-                for text in texts:
-                    new.update(between_spaces(text.as_py()))
-                new.difference_update(known)
-                known.update(encode_pieces(new, split, pieces))
-                out.extend(b"".join(map(known.__getitem__, between_spaces(text.as_py()))) for text in texts)
-            yield pa.array(out, pa.binary())
+
+        def some(texts: pa.Array) -> pa.Array:
+            if len(known) > PIECES_REMEMBERED:
+                known.clear()
+            new = set()
+            for text in texts:
+                new.update(between_spaces(text.as_py()))
+            new.difference_update(known)
+            known.update(encode_pieces(new, split, pieces))
+            return pa.array([b"".join(map(known.__getitem__, between_spaces(t.as_py()))) for t in texts], pa.binary())
+
+        return map(lambda batch: in_parts(batch, some), batches)
 
     return encoded(text)
 
@@ -233,8 +237,10 @@ def decode(tokens: Column, pieces: WordPieces) -> Column:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            found = (map(pieces.token.get, array("I", ids or b"")) for ids in batch.to_pylist())
-            yield pa.array([" ".join(filter(None, tokens)) for tokens in found], pa.string())
+        def some(tokens: pa.Array) -> pa.Array:
+            found = (map(pieces.token.get, array("I", ids.as_py() or b"")) for ids in tokens)
+            return pa.array([" ".join(filter(None, names)) for names in found], pa.string())
+
+        return map(lambda batch: in_parts(batch, some), batches)
 
     return decoded(tokens)

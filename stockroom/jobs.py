@@ -28,7 +28,7 @@ from stockroom.operators import (
 from stockroom.operators.products import SNAPSHOT_COLUMNS
 from stockroom.operators.suppliers import conform_supplier_names as conform_names
 from stockroom.operators import constraints
-from stockroom.plans import incremental, load
+from stockroom.plans import incremental, load, refresh
 from stockroom.plans.star import Star
 from stockroom.operators.deliveries import effective_rows
 from stockroom.session import tune
@@ -477,6 +477,19 @@ def upsert_dim_product(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def refresh_warehouse(spark: SparkSession, root: str, runs: int = 2) -> DataFrame:
+    """Refresh a new warehouse as deliveries arrive, in ``runs`` steps of equal time; return what it holds at the end."""
+    landing = read_landing(tune(spark), root)
+    arrival = F.unix_micros(F.col("delivered_at").cast("timestamp"))
+    first, last = landing.feed_files.agg(F.min(arrival), F.max(arrival)).first()
+    name = _fresh_database("stockroom_warehouse")
+    for run in range(1, runs + 1):
+        until = first + (last - first) * run // runs
+        arrived = landing.replace(feed_files=landing.feed_files.filter(arrival <= until))
+        held = refresh.refresh_warehouse(arrived, name, f"{name}_reports")
+    return held
+
+
 # -- learned estimates ---------------------------------------------------------------------------
 def lead_time_prediction(spark: SparkSession, root: str) -> DataFrame:
     return forecasting.lead_time_prediction(star(spark, root).received_po)

@@ -221,9 +221,13 @@ def load_audit(star: Star) -> DataFrame:
 
 def export_wide_extracts(star: Star, database: str = "stockroom") -> DataFrame:
     """Write the three wide views as comma-separated extracts, one table folder each."""
-    spark = star.landing.feed_files.sparkSession
-    ensure_database(spark, database)
     views = {"daily_stock": star.daily_stock, "received_po": star.received_po, "sent_po": star.sent_po}
+    return export_views(star.landing.feed_files.sparkSession, views, database)
+
+
+def export_views(spark: SparkSession, views: dict[str, DataFrame], database: str) -> DataFrame:
+    """Write wide views as extracts, whether built from feeds or from stored tables."""
+    ensure_database(spark, database)
     rows = []
     for name, df in views.items():
         table = table_name(database, f"extract_{name}")

@@ -4,7 +4,8 @@ For every text, its characters are counted by class and its common words by word
 counts of each language form its reference. A text is kept if its histograms lie near those of some language by
 Jensen-Shannon distance. Short texts say little about their distribution, so each histogram only counts from a
 minimum size on. A few plain rules on length and repetition come first. In languages without a list in COMMON_WORDS
-only the characters count, and where a language has no reference the plain rules alone decide.
+only the characters count. Texts whose language is unknown or has no reference are measured by the languages with a
+list if they are written in Latin letters, as all of these are; in other scripts the plain rules alone decide.
 """
 
 from __future__ import annotations
@@ -84,7 +85,7 @@ def repeated_words(words: list[bytes], window: int = 5) -> int:
 
 
 def describe(text: str | None) -> tuple:
-    """The five counts of a text, its characters by class and its common words."""
+    """The five counts of a text, whether its letters are mostly A to Z, its characters by class and its common words."""
     text = text or ""
     words = text.encode().split()
     seen, repeated = set(), 0
@@ -95,6 +96,7 @@ def describe(text: str | None) -> tuple:
             seen.add(line)
     points = np.frombuffer(text.encode("utf-32-le"), "<u4")
     classes = np.bincount(np.where(points < 0x10000, CLASS_TABLE[np.minimum(points, 0xFFFF)], 4), minlength=CLASSES)
+    a_to_z = np.count_nonzero((points | 32) - 97 < 26)  # unsigned, so smaller ones wrap around
     found = [WORD_NUMBERS.get(word.lower().strip(EDGES), len(WORDS)) for word in words]
     common = np.bincount(np.array(found, np.int64), minlength=len(WORDS) + 1)
     return (
@@ -103,6 +105,7 @@ def describe(text: str | None) -> tuple:
         sum(map(text.count, SYMBOLS)),
         repeated,
         repeated_words(words),
+        2 * a_to_z >= classes[0] + classes[1],
         classes,
         common,
     )
@@ -115,18 +118,18 @@ def with_counts(docs: DataFrame, keep: list[str], text: str = "text") -> DataFra
         for batch in batches:
             for at in range(0, len(batch), 1024):
                 part = batch.slice(at, 1024)
-                *counts, classes, common = zip(*(describe(t.as_py()) for t in part["_text"]), strict=True)
-                arrays = [pa.array(c, pa.int64()) for c in counts]
+                *counts, latin, classes, common = zip(*(describe(t.as_py()) for t in part["_text"]), strict=True)
+                arrays = [*(pa.array(c, pa.int64()) for c in counts), pa.array(latin, pa.bool_())]
                 for histogram in (classes, common):
                     flat = np.concatenate(histogram).astype(np.int32)
                     ends = np.arange(len(part) + 1, dtype=np.int32) * len(histogram[0])
                     arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)))
-                yield pa.RecordBatch.from_arrays([*(part[c] for c in keep), *arrays], [*keep, *COUNTS, "classes", "common"])
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in keep), *arrays], [*keep, *COUNTS, "latin", "classes", "common"])
 
     source = docs.select(*keep, F.col(text).alias("_text"))
     kept = ", ".join(f"`{c}` {source.schema[c].dataType.simpleString()}" for c in keep)
     counts = ", ".join(f"{c} long" for c in COUNTS)
-    return source.mapInArrow(rows, f"{kept}, {counts}, classes array<int>, common array<int>")
+    return source.mapInArrow(rows, f"{kept}, {counts}, latin boolean, classes array<int>, common array<int>")
 
 
 def js_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -157,24 +160,28 @@ def with_distances(counted: DataFrame, references: dict[str, dict[str, np.ndarra
     """Add ``class_distance`` and ``word_distance`` from the nearest reference.
 
     That is one of a language in COMMON_WORDS or of the text's own. Both are 0 for texts whose language has no
-    reference, and ``word_distance`` is for those whose language has no word list.
+    reference and that are not in Latin letters. Where a language has no word list, its common words are missing from
+    good texts too, so there ``word_distance`` is 0 unless the characters are far from all references as well.
     """
     listed = [reference for name, reference in references.items() if name in COMMON_WORDS]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spoken, nearest = np.array(batch[language].to_pylist(), object), []
+            spoken, latin = np.array(batch[language].to_pylist(), object), np.asarray(batch["latin"])
+            nearest = []
             for name, size in HISTOGRAMS.items():
                 counts = batch[name].flatten().to_numpy().reshape(-1, size).astype(np.float64)
                 found = [js_distance(counts, reference[name]) for reference in listed]
-                nearest.append(np.min(found, axis=0) if found else np.ones(len(counts)))
+                nearest.append(np.min(found, axis=0) if found else np.zeros(len(counts)))
                 for other in set(spoken) - set(COMMON_WORDS) | set(COMMON_WORDS) - set(references):
-                    rows = np.flatnonzero(spoken == other)
-                    if name == "classes" and other in references:
-                        own = js_distance(counts[rows], references[other][name])
-                        nearest[-1][rows] = np.minimum(nearest[-1][rows], own)
+                    here = spoken == other
+                    if name == "common":
+                        nearest[-1][here & (~latin | (nearest[0] <= MAX_CLASS_DISTANCE))] = 0
+                    elif other in references:
+                        own = js_distance(counts[here], references[other][name])
+                        nearest[-1][here] = np.minimum(nearest[-1][here], own)
                     else:
-                        nearest[-1][rows] = 0
+                        nearest[-1][here & ~latin] = 0
             names = [*batch.schema.names, "class_distance", "word_distance"]
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, nearest)], names)
 
@@ -200,7 +207,8 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text: str = "text", langua
 
     ``base_failed``: fewer than MIN_WORDS words, or more than MAX_REPEATED_PERCENT of them in repeated
     five-word windows. A null text counts as an empty one. Where a text's language is unknown or has no
-    reference, the plain rules alone decide. References are drawn up twice, the second time without
+    reference, its characters are measured by the listed languages if it is in Latin letters; in other scripts the
+    plain rules alone decide. References are drawn up twice, the second time without
     the texts that were far from the first ones, so that junk has no part in what counts as usual.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (
@@ -210,5 +218,5 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text: str = "text", langua
     usable = counted.filter(~F.col("base_failed"))
     first = language_references(usable, language)
     references = language_references(with_distances(usable, first, language).filter(~strange()), language)
-    measured = with_distances(counted, references, language).drop(language, *HISTOGRAMS)
+    measured = with_distances(counted, references, language).drop(language, "latin", *HISTOGRAMS)
     return measured.withColumn("kept", ~F.col("base_failed") & ~strange())

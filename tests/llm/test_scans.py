@@ -105,3 +105,18 @@ def test_every_language_has_its_own_reference(spark):
     rows = [(i, *t) for i, t in enumerate(texts)]
     judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
     assert {r["doc_id"] for r in judged if not r["kept"]} == {242, 243}
+
+
+def test_junk_goes_whatever_its_language_label(spark):
+    random.seed(6)
+    # Made-up texts: English prose, lines of codes and prices, and prose of a language without references.
+    prose = [" ".join(random.choices(WORDS, k=200)) + "." for _ in range(40)]
+    junk = " ".join(f"{i}#$%&{i * 7}" for i in range(60))
+    rare = " ".join("".join(random.choices("aeiouklmnprstõäöü", k=random.randint(2, 9))) for _ in range(180)).capitalize() + "."
+    cyrillic = rare.translate(str.maketrans("aeiouklmnprst", "аеиоуклмнпрст"))
+    labels = (None, "und", "xx", "en")
+    texts = [(t, "en") for t in prose] + [(junk, lang) for lang in labels]
+    texts += [(t, lang) for t in (prose[0], rare, cyrillic) for lang in labels[:3]]
+    rows = [(i, *t) for i, t in enumerate(texts)]
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r["doc_id"] for r in judged if not r["kept"]} == {40, 41, 42, 43}

@@ -88,7 +88,9 @@ def minimum_level_proposal(
         .groupBy("SKU")
         .agg(F.sort_array(F.collect_list(F.struct("Day", "used"))).getField("used").alias("used"))
     )
-    lead = scorecard.select("SupplierName", F.greatest("P90LeadDays", F.lit(1)).alias("LeadDays"))
+    # The greater of null and 1 would be 1; a supplier without receipts has no lead time.
+    days_needed = F.when(F.col("P90LeadDays").isNotNull(), F.greatest("P90LeadDays", F.lit(1)))
+    lead = scorecard.select("SupplierName", days_needed.alias("LeadDays"))
     rows = products.select("SKU", "SupplierName", "MinStockLevel").join(totals, "SKU", "left").join(lead, "SupplierName", "left")
     windows = F.when(F.col("LeadDays").isNull() | F.col("used").isNull(), 0).otherwise(
         F.greatest(F.size("used") - F.col("LeadDays"), F.lit(0))

@@ -88,6 +88,16 @@ def test_minimum_level_is_the_need_over_lead_times(spark, root, views):
     assert found == expected
 
 
+def test_suppliers_without_receipts_give_no_proposal(spark):
+    # Product, supplier and stock are made up for this test.
+    products = spark.createDataFrame([("A", "Nord", 2)], "SKU string, SupplierName string, MinStockLevel int")
+    stock = spark.createDataFrame([("A", f"2024-01-0{d}", 9 - d) for d in range(1, 9)], "SKU string, day string, CurrentStockLevel int")
+    stock = stock.select("SKU", stock.day.cast("date").alias("FullDate"), "CurrentStockLevel")
+    scores = spark.createDataFrame([("Nord", None)], "SupplierName string, P90LeadDays int")
+    found = stock_flow.minimum_level_proposal(products, stock, scores).collect()
+    assert [tuple(r) for r in found] == [("A", "Nord", 2, None, 0, None)]
+
+
 def test_emptiest_outlets_are_served_first(spark):
     # Products and outlets are made up for this test.
     stock = spark.createDataFrame([("A", 2, 4), ("B", 2, 0), ("C", 2, 9)], "SKU string, MinStockLevel int, CurrentStockLevel int")

@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 
 from stockroom.operators import (
     approximate,
+    baskets,
     components,
     forecasting,
     management,
     purchasing,
     quality,
     reports,
+    settlement,
     stock_analysis,
     stock_flow,
+    suggestions,
 )
 from stockroom.operators.products import SNAPSHOT_COLUMNS
 from stockroom.operators.suppliers import conform_supplier_names as conform_names
@@ -31,7 +34,7 @@ from stockroom.operators import constraints
 from stockroom.plans import incremental, load, refresh
 from stockroom.plans.star import Star
 from stockroom.operators.deliveries import effective_rows
-from stockroom.session import tune
+from stockroom.session import stored, tune
 from stockroom.sources.landing import PRODUCTS, RECEIVED, read_landing
 
 
@@ -439,6 +442,45 @@ def outlet_replenishment(spark: SparkSession, root: str) -> DataFrame:
     return stock_flow.outlet_replenishment(latest, _outlet_stock(spark, root, s, latest))
 
 
+# -- orders, products and names line by line -----------------------------------------------------
+def _keyed_orders(s: Star) -> tuple[DataFrame, DataFrame]:
+    """Both order facts with the product code and the dates that their keys stand for."""
+    skus = stored(s.dim_product.select("ProductKey", "SKU"), "product-keys")
+    out = []
+    for fact in (s.fact_sent_purchase_orders, s.fact_received_purchase_orders):
+        dates = {c.removesuffix("Key"): F.to_date(F.col(c).cast("string"), "yyyyMMdd") for c in fact.columns if c.endswith("DateKey")}
+        out.append(fact.join(skus, "ProductKey").withColumns(dates))
+    return tuple(out)
+
+
+def settle_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Which received units filled which sent order line, what is missing and what came unordered."""
+    return settlement.settle_purchase_orders(*_keyed_orders(star(spark, root)))
+
+
+def load_product_history(spark: SparkSession, root: str, database: str = "stockroom_history") -> DataFrame:
+    """Write the product dimension with its history and both order facts tied to it; return the versions with their lines."""
+    s = star(spark, root)
+    return load.load_product_history(s.accepted_snapshots, *_keyed_orders(s), database)
+
+
+def suggest_reference_corrections(spark: SparkSession, root: str, min_similarity: float = 0.4) -> DataFrame:
+    """The known name or code that each unresolved one most resembles."""
+    s = star(spark, root)
+    known = {"sku": s.products.select("SKU"), "supplier": s.supplier_rows_accepted.select("SupplierName"), "outlet": s.locations.select("LocationName")}
+    values = None
+    for kind, names in known.items():
+        names = names.toDF("Text").select(F.lit(kind).alias("Kind"), "Text")
+        values = names if values is None else values.union(names)
+    unresolved = stored(unresolved_references(spark, root), "unresolved")
+    return suggestions.suggest_reference_corrections(unresolved, stored(values, "known-names"), min_similarity)
+
+
+def products_ordered_together(spark: SparkSession, root: str, min_orders: int = 5) -> DataFrame:
+    """Sets of products that are regularly in the same purchase order."""
+    return baskets.products_ordered_together(star(spark, root).sent_po, min_orders)
+
+
 # -- incremental loads -------------------------------------------------------------------------
 def delivery_months(feed_files: DataFrame) -> list:
     """Month ends covering the deliveries, one batch boundary per month (a handful of values)."""

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockroom.operators import reports
+from stockroom.operators.keys import assign_keys
+from stockroom.operators.product_history import product_versions, with_version
 from stockroom.operators.views import (
     DAILY_STOCK_COLUMNS,
     RECEIVED_PO_COLUMNS,
@@ -236,6 +238,28 @@ def export_views(spark: SparkSession, views: dict[str, DataFrame], database: str
     return spark.createDataFrame(rows, "ExtractName string, Rows bigint")
 
 
+def load_product_history(
+    snapshots: DataFrame, sent: DataFrame, received: DataFrame, database: str = "stockroom_history"
+) -> DataFrame:
+    """Write ``dim_product_history``, one key per product version, and both order facts with the version of their day.
+
+    Sent lines belong to the version of their sent date, received lines to that of their received date. Returns the
+    versions with the number of lines of either kind.
+    """
+    spark = snapshots.sparkSession
+    ensure_database(spark, database)
+    versions = assign_keys(product_versions(snapshots), "ProductVersionKey", ["SKU", "ValidFrom"])
+    history = table_name(database, "dim_product_history")
+    versions.write.mode("overwrite").saveAsTable(history)
+    versions = spark.table(history)
+    for name, lines, date in (("sent", sent, "SentDate"), ("received", received, "ReceivedDate")):
+        table = table_name(database, f"fact_{name}_purchase_orders")
+        with_version(lines, versions, date, "ProductVersionKey").write.mode("overwrite").saveAsTable(table)
+        counted = spark.table(table).groupBy("ProductVersionKey").agg(F.count(F.lit(1)).alias(f"{name.title()}Lines"))
+        versions = versions.join(counted, "ProductVersionKey", "left")
+    return versions.drop("ProductVersionKey").fillna(0, ["SentLines", "ReceivedLines"])
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     info = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter(F.col("col_name") == "Location").first()
     return info["data_type"]

@@ -27,6 +27,7 @@ from stockroom.operators import (
     stock_analysis,
     stock_flow,
     suggestions,
+    supplier_trend,
 )
 from stockroom.operators.products import SNAPSHOT_COLUMNS
 from stockroom.operators.suppliers import conform_supplier_names as conform_names
@@ -442,6 +443,26 @@ def outlet_replenishment(spark: SparkSession, root: str) -> DataFrame:
     return stock_flow.outlet_replenishment(latest, _outlet_stock(spark, root, s, latest))
 
 
+def monthly_stock_account(spark: SparkSession, root: str) -> DataFrame:
+    """Opening stock, purchases, closing stock and cost of goods out per month and product type."""
+    s = star(spark, root)
+    received = s.received_po.filter(F.col("LocationName") == s.stock_location)
+    return management.monthly_stock_account(stored(s.daily_stock, "daily-stock"), received)
+
+
+def supplier_lead_time_trend(spark: SparkSession, root: str, database: str = "stockroom") -> DataFrame:
+    """Store one summary per supplier and day of receipt, and answer rolling four-week windows from them."""
+    load.ensure_database(spark, database)
+    table = load.table_name(database, "supplier_day_summaries")
+    supplier_trend.day_summaries(star(spark, root).received_po).write.mode("overwrite").saveAsTable(table)
+    return supplier_trend.supplier_lead_time_trend(spark.table(table))
+
+
+def draft_purchase_orders(spark: SparkSession, root: str, as_of=None, database: str = "stockroom") -> DataFrame:
+    """Draft the next purchase orders and write them in the layout of the sent-order feed."""
+    return load.write_order_draft(star(spark, root), minimum_level_proposal(spark, root), as_of, database)
+
+
 # -- orders, products and names line by line -----------------------------------------------------
 def _keyed_orders(s: Star) -> tuple[DataFrame, DataFrame]:
     """Both order facts with the product code and the dates that their keys stand for."""

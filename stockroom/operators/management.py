@@ -55,28 +55,64 @@ def supplier_scorecard(suppliers: DataFrame, received: DataFrame, deliveries: Da
     )
 
 
-def purchase_spend(received: DataFrame, stock: DataFrame) -> DataFrame:
-    """Goods received per supplier and month, valued at the product's cost price on the day of receipt.
+def priced_receipts(received: DataFrame, stock: DataFrame, *groups: str) -> DataFrame:
+    """Goods received per product, day and ``groups``, with the product's cost price on that day.
 
-    The price is that of the latest snapshot up to the receipt, or of the earliest one if all are later. Stock
-    lines and receipts of a product are put in one order and the price is carried forward.
+    The price is that of the latest snapshot up to the receipt, or of the earliest one if all are later. Receipts are
+    totalled first, so a product has few rows however often it is received. Stock lines and totals of a product are
+    then put in one order and the price is carried forward.
     """
-    prices = stock.select("SKU", F.col("FullDate").alias("day"), F.lit(0).alias("kind"), "CostPrice")
-    lines = received.select("SKU", F.col("ReceivedDate").alias("day"), F.lit(1).alias("kind"), "SupplierName", "ReceivedQty")
-    product = Window.partitionBy("SKU")
-    so_far = F.last("CostPrice", ignorenulls=True).over(product.orderBy("day", "kind"))
-    earliest = F.min_by("CostPrice", F.when(F.col("kind") == 0, F.col("day"))).over(product)
-    priced = (
-        prices.unionByName(lines, allowMissingColumns=True)
-        .withColumn("cost", F.coalesce(so_far, earliest))
-        .filter("kind = 1")
+    prices = stock.select("SKU", F.col("FullDate").alias("Day"), F.lit(0).alias("kind"), "CostPrice")
+    totals = received.groupBy("SKU", F.col("ReceivedDate").alias("Day"), *groups).agg(
+        F.lit(1).alias("kind"), F.count(F.lit(1)).alias("OrderLines"), F.sum("ReceivedQty").alias("ReceivedQty")
     )
-    return priced.groupBy("SupplierName", F.date_format("day", "yyyy-MM").alias("YearMonth")).agg(
-        F.count(F.lit(1)).alias("OrderLines"),
+    product = Window.partitionBy("SKU")
+    so_far = F.last("CostPrice", ignorenulls=True).over(product.orderBy("Day", "kind"))
+    earliest = F.min_by("CostPrice", F.when(F.col("kind") == 0, F.col("Day"))).over(product)
+    rows = prices.unionByName(totals, allowMissingColumns=True).withColumn("Cost", F.coalesce(so_far, earliest))
+    return rows.filter("kind = 1").drop("kind", "CostPrice")
+
+
+def purchase_spend(received: DataFrame, stock: DataFrame) -> DataFrame:
+    """Goods received per supplier and month, valued at the product's cost price on the day of receipt."""
+    priced = priced_receipts(received, stock, "SupplierName")
+    return priced.groupBy("SupplierName", F.date_format("Day", "yyyy-MM").alias("YearMonth")).agg(
+        F.sum("OrderLines").alias("OrderLines"),
         F.sum("ReceivedQty").alias("TotalReceived"),
-        F.sum(F.col("ReceivedQty") * F.col("cost")).cast("decimal(31,2)").alias("SpendAtCost"),
-        F.coalesce(F.sum(F.when(F.col("cost") == 0, F.col("ReceivedQty"))), F.lit(0)).alias("ZeroCostQty"),
+        F.sum(F.col("ReceivedQty") * F.col("Cost")).cast("decimal(31,2)").alias("SpendAtCost"),
+        F.coalesce(F.sum(F.when(F.col("Cost") == 0, F.col("ReceivedQty"))), F.lit(0)).alias("ZeroCostQty"),
+    )
+
+
+def monthly_stock_account(stock: DataFrame, received: DataFrame) -> DataFrame:
+    """Opening stock, purchases, closing stock and the cost of what left, per month and product type.
+
+    ``received`` holds the receipts of the place the stock stands at. A month runs from the last snapshot of the month
+    before to its own last one. The months, a few dozen, are the only rows collected.
+    """
+    closings = [r[0] for r in stock.groupBy(F.trunc("FullDate", "month")).agg(F.max("FullDate").alias("d")).select("d").orderBy("d").collect()]
+    schema = "YearMonth string, ProductType string, OpeningDate date, ClosingDate date, OpeningValue decimal(31,2), " \
+        "Purchases decimal(31,2), ClosingValue decimal(31,2), CostOfGoodsOut decimal(31,2)"
+    if not closings:
+        return stock.sparkSession.createDataFrame([], schema)
+    openings = [stock.agg(F.min("FullDate")).first()[0], *closings[:-1]]
+    months = F.array(*[F.struct(F.lit(a).alias("OpeningDate"), F.lit(b).alias("ClosingDate")) for a, b in zip(openings, closings)])
+    dated = stock.filter(F.col("FullDate").isin({*openings, *closings}))
+    values = dated.groupBy("ProductType", "FullDate").agg(F.sum("StockValueAtCost").cast("decimal(31,2)").alias("Value"))
+    priced = priced_receipts(received, stock, "ProductType")
+    within = F.filter(months, lambda m: (F.col("Day") > m["OpeningDate"]) & (F.col("Day") <= m["ClosingDate"]))
+    bought = priced.withColumn("ClosingDate", F.get(within, F.lit(0)).getField("ClosingDate")).groupBy("ProductType", "ClosingDate").agg(
+        F.sum(F.col("ReceivedQty") * F.col("Cost")).cast("decimal(31,2)").alias("Purchases")
+    )
+    grid = stock.select("ProductType").distinct().select("ProductType", F.inline(months))
+    for side in ("Opening", "Closing"):
+        grid = grid.join(values.withColumnsRenamed({"FullDate": f"{side}Date", "Value": f"{side}Value"}), ["ProductType", f"{side}Date"], "left")
+    account = grid.join(bought, ["ProductType", "ClosingDate"], "left").withColumns(
+        {c: F.coalesce(c, F.lit(0)).cast("decimal(31,2)") for c in ("OpeningValue", "Purchases", "ClosingValue")}
     )
+    left = (F.col("OpeningValue") + F.col("Purchases") - F.col("ClosingValue")).cast("decimal(31,2)")
+    account = account.withColumns({"YearMonth": F.date_format("ClosingDate", "yyyy-MM"), "CostOfGoodsOut": left})
+    return account.select(*[part.split()[0] for part in schema.split(", ")])
 
 
 def iso_week_summary(stock: DataFrame, sent: DataFrame, received: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockroom.operators import reports
+from stockroom.operators import purchasing, reports
 from stockroom.operators.keys import assign_keys
 from stockroom.operators.product_history import product_versions, with_version
 from stockroom.operators.views import (
@@ -29,7 +29,8 @@ from stockroom.plans.star import (
     STAR_TABLES,
     Star,
 )
-from stockroom.sources.text import write_extract, write_report
+from stockroom.session import stored
+from stockroom.sources.text import write_extract, write_report, write_sent_orders
 
 # How each fact table is partitioned on disk: stock by day, orders by month.
 PARTITIONING = {
@@ -260,6 +261,24 @@ def load_product_history(
     return versions.drop("ProductVersionKey").fillna(0, ["SentLines", "ReceivedLines"])
 
 
+def write_order_draft(star: Star, minimums: DataFrame, as_of=None, database: str = "stockroom") -> DataFrame:
+    """Write what to order on ``as_of`` (the latest stock date) as the table ``purchase_order_draft``; return the lines."""
+    spark = star.landing.feed_files.sparkSession
+    day = as_of or star.latest_stock_date
+    stock = star.daily_stock.filter(F.col("FullDate") == F.lit(day))
+    open_items = purchasing.open_purchase_orders(star.sent_po, star.received_po, day)
+    codes = star.landing.sent_order_lines.select("purchase_order_code").union(
+        star.landing.received_order_lines.select("purchase_order_code")
+    )
+    draft = stored(
+        purchasing.draft_purchase_orders(stored(stock, "stock"), star.products, minimums, open_items, star.dim_supplier, codes),
+        "order-draft",
+    )
+    ensure_database(spark, database)
+    write_sent_orders(draft, table_name(database, "purchase_order_draft"))
+    return draft
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     info = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter(F.col("col_name") == "Location").first()
     return info["data_type"]

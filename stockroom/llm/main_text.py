@@ -12,7 +12,7 @@ those whose class, id or role names such a part, unless they hold an article or
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
 
 import numpy as np
@@ -49,14 +49,15 @@ WHITE = re.compile(r"[ \t\n\r\f\v\xa0]+")
 
 
 class Element:
-    """An element: its tag, the path to it, its parent and whether its text is left out.
+    """An element: its tag, its place among the page's elements, a number for the path to it, and its parent.
 
-    ``part`` is the innermost element, from this one up, that is marked as part of the surroundings.
+    ``left_out`` says that its text isn't read, ``marked`` that its class, id or role names it as surroundings.
     """
 
-    def __init__(self, tag: str, path: str, parent: Element | None, left_out: bool, is_part: bool = False):
-        self.tag, self.path, self.parent, self.left_out = tag, path, parent, left_out
-        self.part: Element | None = self if is_part else parent and parent.part
+    def __init__(self, at: int, tag: str, path: int, parent: Element | None, left_out: bool, marked: bool = False):
+        self.at, self.tag, self.path, self.parent, self.left_out, self.marked = at, tag, path, parent, left_out, marked
+        self.in_part: bool = marked or (parent is not None and parent.in_part)
+        self.in_article: bool = tag in ("article", "main") or (parent is not None and parent.in_article)
         self.holds_article = False
 
 
@@ -72,11 +73,18 @@ def marked(attributes: list[tuple[str, str | None]]) -> bool:
 
 
 class Blocks(HTMLParser):
-    """Blocks of text in page order, each as its pieces with the element that holds them."""
+    """Blocks of text in page order, each as its pieces with the element that holds them.
+
+    All elements are listed in page order, parents before their children. Pages can leave any number of tags open, so
+    no step looks through all open elements: ``depths`` knows where those of each tag stand.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", "", None, False)]
+        self.elements = [Element(0, "", 0, None, False)]
+        self.open = self.elements[:]
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)
+        self.paths: dict[tuple[int, str], int] = {}
         self.found: list[list[tuple[Element, str]]] = []
         self.pieces: list[tuple[Element, str]] = []
 
@@ -85,14 +93,15 @@ class Blocks(HTMLParser):
             self.found.append(self.pieces)
             self.pieces = []
 
+    def innermost(self, tags: set[str]) -> int:
+        return max((self.depths[tag][-1] for tag in tags if self.depths.get(tag)), default=0)
+
     def pop(self, tags: set[str], within: set[str]) -> None:
         """Close the innermost open element of ``tags``, unless one of ``within`` stands before it."""
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag in tags:
-                del self.open[at:]
-                return
-            if self.open[at].tag in within:
-                return
+        at = self.innermost(tags)
+        if at and at >= self.innermost(within):
+            while len(self.open) > at:
+                self.depths[self.open.pop().tag].pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
@@ -110,16 +119,19 @@ class Blocks(HTMLParser):
         if tag in VOID:
             return
         above = self.open[-1]
-        inside_article = "/article" in above.path or "/main" in above.path
-        left_out = above.left_out or tag in LEFT_OUT or (tag == "header" and not inside_article)
+        left_out = above.left_out or tag in LEFT_OUT or (tag == "header" and not above.in_article)
         is_part = not left_out and marked(attrs)
         if tag in ("main", "article") and not left_out and (tag == "main" or not is_part):
             # A comment or teaser may be an article too, but its class says so.
-            for element in self.open:
+            element: Element | None = above
+            while element and not element.holds_article:
                 element.holds_article = True
-        path = above.path if tag in INLINE else f"{above.path}/{tag}"
+                element = element.parent
+        path = above.path if tag in INLINE else self.paths.setdefault((above.path, tag), len(self.paths) + 1)
         is_part = is_part and tag not in ("html", "body", "main", "article")
-        self.open.append(Element(tag, path, above, left_out, is_part))
+        self.depths[tag].append(len(self.open))
+        self.open.append(Element(len(self.elements), tag, path, above, left_out, is_part))
+        self.elements.append(self.open[-1])
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -128,7 +140,7 @@ class Blocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip():
-            self.open.pop()
+            self.pop({"head"}, set())
         if not self.open[-1].left_out:
             self.pieces.append((self.open[-1], data))
 
@@ -143,33 +155,33 @@ def joined(found: list[list[tuple[Element, str]]]) -> list[tuple[Element, str]]:
     return [(holder, text) for holder, text in texts if text]
 
 
-def blocks(html: str) -> list[tuple[Element, str]]:
-    """Blocks of text, without the parts that are marked as surroundings and hold neither an article nor most seeds."""
+def totals(elements: list[Element], found: list[tuple[Element, str]], values: list[int]) -> list[int]:
+    """Sum of the blocks' values within each element."""
+    held = [0] * len(elements)
+    for (holder, _), value in zip(found, values, strict=True):
+        held[holder.at] += value
+    for element in reversed(elements[1:]):
+        held[element.parent.at] += held[element.at]
+    return held
+
+
+def blocks(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
+    """All elements, and the blocks of text but for marked parts that hold neither an article nor most seeds."""
     parser = Blocks()
     parser.feed(html)
     parser.close()
-    found = joined(parser.found)
-    if not any(holder.part for pieces in parser.found for holder, _ in pieces):
-        return found
-    held: Counter[Element] = Counter()
-    total, has_article = 0, False
-    for (holder, text), seed in zip(found, seeds(found) if found else (), strict=True):
-        if seed:
-            total += len(text)
-            has_article |= not holder.part and ("/article" in holder.path or "/main" in holder.path)
-            part = holder.part
-            while part:
-                held[part] += len(text)
-                part = part.parent.part
-
-    def stays(element: Element) -> bool:
-        part = element.part
-        # Beside an article, even a longer part such as its comments is none.
-        while part and (part.holds_article or (2 * held[part] > total and not has_article)):
-            part = part.parent.part
-        return not part
-
-    return joined([[piece for piece in pieces if stays(piece[0])] for pieces in parser.found]) or found
+    elements, found = parser.elements, joined(parser.found)
+    if not found or not any(holder.in_part for pieces in parser.found for holder, _ in pieces):
+        return elements, found
+    chosen = seeds(found)
+    held = totals(elements, found, [len(text) if seed else 0 for (_, text), seed in zip(found, chosen, strict=True)])
+    # Beside an article, even a longer part such as its comments is none.
+    has_article = any(seed and h.in_article and not h.in_part for (h, _), seed in zip(found, chosen, strict=True))
+    stays = [True]
+    for element in elements[1:]:
+        most = 2 * held[element.at] > held[0] and not has_article
+        stays.append(stays[element.parent.at] and (not element.marked or element.holds_article or most))
+    return elements, joined([[piece for piece in pieces if stays[piece[0].at]] for pieces in parser.found]) or found
 
 
 def smooth(values: np.ndarray) -> np.ndarray:
@@ -192,28 +204,17 @@ def seeds(found: list[tuple[Element, str]]) -> np.ndarray:
 
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty for a page without text."""
-    found = blocks(html or "")
+    elements, found = blocks(html or "")
     if not found:
         return ""
-    chosen = seeds(found)
-    held: Counter[Element] = Counter()
-    for (holder, _), seed in zip(found, chosen, strict=True):
-        above = holder if seed else None
-        while above:
-            held[above] += 1
-            above = above.parent
-    total = int(chosen.sum())
+    held = totals(elements, found, seeds(found).astype(int).tolist())
     # From the page down, all that hold every seed.
-    around = [e for e, n in reversed(held.items()) if n == total and (e.tag in SECTIONS or not e.parent)]
+    around = [e for e in elements if held[e.at] == held[0] and (e.tag in SECTIONS or not e.parent)]
     article = next((e for e in around if e.tag in ("article", "main")), around[-1])
-    kept = []
-    for holder, text in found:
-        above = holder
-        while above and above is not article:
-            above = above.parent
-        if above:
-            kept.append(text)
-    return "\n".join(kept)
+    inside = [False] * len(elements)
+    for element in elements[article.at :]:
+        inside[element.at] = element is article or (element.parent is not None and inside[element.parent.at])
+    return "\n".join(text for holder, text in found if inside[holder.at])
 
 
 def extract(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -59,6 +59,12 @@ def test_heads_may_lack_their_tags():
                 assert main_text.main_text(page) == LONG.strip()
 
 
+def test_pages_may_leave_any_number_of_tags_open():
+    for tag in ("<div>", "<b>", "<article>", "<p><b>"):
+        # Steps that grew with the square of the depth would take minutes here.
+        assert len(main_text.main_text(f"{tag}Some, text. " * 50_000)) > 500_000
+
+
 def test_archives_give_back_every_page(spark):
     pages = [(1, "http://a/ä", "<p>" + "x" * 5000), (2, None, None), (3, "http://b", ""), (4, "c", "é\r\n\r\n\n"), (5, "d", "é\r\n\r\n\n")]
     path = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}"

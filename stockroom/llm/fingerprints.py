@@ -4,21 +4,22 @@ A fingerprint has 64 bits, each the majority vote of the hashes of a text's shin
 they differ in few bits. All links are found by descending a binary trie of the distinct fingerprints in pairs
 of nodes, adding up the bits in which their paths differ and giving up a pair beyond the limit.
 
-The top of the descent is spread over the cluster: fingerprints go to one task for each pair of upper nodes
-that can still hold links. A task goes on below its pair, in blocks of bounded size, and returns no more links
-than are needed to hold its groups together, so a large group of alike documents costs no square of links.
+The descent is spread over the cluster by its upper nodes. Of two fingerprints that differ in at most three bits, at
+least one of four quarters is equal; so four tries are joined with themselves, each starting with another quarter, and
+in each only values below the same upper node have to meet. That is four copies of a fingerprint, however many there
+are. A node with very many values is cut into slices that are joined in pairs. A task returns no more links than are
+needed to hold its groups together, so a large group of alike documents costs no square of links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.operators.components import connected_groups
@@ -27,7 +28,9 @@ from stockroom.session import stored
 SEED = 42
 SHINGLE_WORDS = 3
 MAX_BITS = 3
+#: Fingerprints that a task joins at once, where upper nodes are small, and where a single one is large.
 NODE_ROWS = 1 << 13
+SLICE_ROWS = 1 << 20
 BLOCK_PAIRS = 1 << 19
 ASCII_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -81,15 +84,21 @@ class Groups:
             a, b = self.root(a), self.root(b)
 
 
-def join_tries(left: np.ndarray, right: np.ndarray, depth: int, differing: int, max_bits: int) -> Iterator[tuple]:
+def join_tries(left: np.ndarray, right: np.ndarray, depth: int, max_bits: int) -> Iterator[tuple]:
     """Positions in ``left`` and ``right`` (sorted, unsigned) of values at most ``max_bits`` apart, in blocks.
 
-    The values of each side share their first ``depth`` bits, of which ``differing`` differ between the sides.
+    Only values with equal first ``depth`` bits are compared.
     """
+    below = np.uint64((1 << (64 - depth)) - 1)
+    tops = np.unique(left & ~below)
     # A pair of nodes: start and end in each side, and the bits in which the paths differ so far.
-    stack = [(depth, np.array([[0, len(left), 0, len(right), differing]]))]
+    sides = [np.searchsorted(side, top, at) for side in (left, right) for top, at in ((tops, "left"), (tops | below, "right"))]
+    pairs = np.column_stack((*sides, np.zeros(len(tops), np.int64)))
+    stack = [(depth, pairs[pairs[:, 3] > pairs[:, 2]])]
     while stack:
         depth, pairs = stack.pop()
+        if not len(pairs):
+            continue
         if len(pairs) > BLOCK_PAIRS:
             half = len(pairs) // 2
             stack += [(depth, pairs[half:]), (depth, pairs[:half])]
@@ -127,38 +136,66 @@ def join_tries(left: np.ndarray, right: np.ndarray, depth: int, differing: int,
             stack.append((depth + 1, below[alive]))
 
 
-def linked_groups(left: np.ndarray, right: np.ndarray, depth: int, differing: int, max_bits: int) -> tuple:
-    """Links that join the values of two upper nodes into groups: each grouped value and its group's first."""
-    values = np.concatenate((left, right))
+def linked_groups(left: np.ndarray, right: np.ndarray, depth: int, max_bits: int) -> tuple:
+    """Links that join the values of two sides into groups: each grouped value and its group's first."""
+    same = left is right
+    values = left if same else np.concatenate((left, right))
     groups = Groups(len(values))
-    for a, b in join_tries(left, right, depth, differing, max_bits):
-        groups.join(a, b + len(left))
+    for a, b in join_tries(left, right, depth, max_bits):
+        groups.join(a, b if same else b + len(left))
     root = groups.root(np.arange(len(values)))
     linked = root != np.arange(len(values))
     return values[linked], values[root[linked]]
 
 
+def turned(value: Column, bits: int) -> Column:
+    """The 64 bits of ``value`` with the first ``bits`` moved to the end."""
+    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
+
+
 def fingerprint_links(distinct: DataFrame, rows: int, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links ``a``, ``b`` that connect all distinct fingerprints at most ``max_bits`` apart, directly or by others."""
-    depth = max(0, (rows // NODE_ROWS).bit_length())
-    flips = [sum(1 << i for i in bits) for n in range(max_bits + 1) for bits in combinations(range(depth), n)]
-    node = F.shiftrightunsigned("fingerprint", 64 - depth) if depth else F.lit(0).cast("long")
-    spread = (
-        distinct.select("fingerprint", node.alias("node"))
-        .withColumn("flip", F.explode(F.array(*[F.lit(x).cast("long") for x in flips])))
-        .withColumn("other", F.col("node").bitwiseXOR(F.col("flip")))
-        .select(F.least("node", "other").alias("low"), F.greatest("node", "other").alias("high"), "fingerprint")
+    """Links ``a``, ``b`` that connect all distinct fingerprints at most ``max_bits`` apart, directly or by others.
+
+    ``max_bits`` is at most 31. ``rows`` is about the number of fingerprints; it sets the size of tasks alone.
+    """
+    width = 64 // (max_bits + 1)
+    batch = min(width, max(1, (rows // NODE_ROWS).bit_length()))
+    values = [turned(F.col("fingerprint"), i * width) for i in range(max_bits + 1)]
+    turns = [F.struct(F.lit(i).alias("turn"), value.alias("value")) for i, value in enumerate(values)]
+    spread = distinct.select(F.inline(F.array(*turns))).withColumn("node", F.shiftrightunsigned("value", 64 - width))
+    crowded = (
+        spread.groupBy("turn", "node")
+        .agg(F.ceil(F.count(F.lit(1)) / SLICE_ROWS).cast("int").alias("slices"))
+        .filter("slices > 1")
+    )
+    # Small nodes share a task; a crowded one has its own.
+    shared = F.shiftrightunsigned("value", 64 - batch)
+    sliced = (
+        spread.join(stored(crowded, "crowded-nodes"), ["turn", "node"], "left")
+        .withColumn("slice", F.coalesce(F.pmod(F.xxhash64("value"), "slices").cast("int"), F.lit(0)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("slices", F.lit(1)) - 1)))
+        .select(
+            "turn",
+            F.when(F.col("slices").isNull(), shared).otherwise(-1 - F.col("node")).alias("nodes"),
+            F.least("slice", "other").alias("low"),
+            F.greatest("slice", "other").alias("high"),
+            "slice",
+            "value",
+        )
     )
 
     def links(key: tuple, table: pa.Table) -> pa.Table:
-        low, high = (k.as_py() for k in key)
-        values = np.sort(table["fingerprint"].to_numpy().view(np.uint64))
-        cut = np.searchsorted(values, np.uint64(high << (64 - depth))) if low != high else 0
-        left, right = (values[:cut], values[cut:]) if low != high else (values, values)
-        a, b = linked_groups(left, right, depth, (low ^ high).bit_count(), max_bits) if len(left) else (values[:0],) * 2
-        return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
-
-    return spread.groupBy("low", "high").applyInArrow(links, "a long, b long")
+        turn, _, low, high = (k.as_py() for k in key)
+        values, slices = table["value"].to_numpy().view(np.uint64), table["slice"].to_numpy()
+        left = np.sort(values[slices == low])
+        right = left if low == high else np.sort(values[slices == high])
+        found = linked_groups(left, right, width, max_bits)
+        back = turn * width
+        if back:
+            found = [(v >> np.uint64(back)) | (v << np.uint64(64 - back)) for v in found]
+        return pa.table({"a": found[0].view(np.int64), "b": found[1].view(np.int64)})
+
+    return sliced.groupBy("turn", "nodes", "low", "high").applyInArrow(links, "a long, b long")
 
 
 def near_duplicate_groups(

@@ -4,6 +4,8 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
+import xxhash
 
 from stockroom.llm import fingerprints, line_windows, repeats
 
@@ -79,8 +81,19 @@ def test_strings_around_a_common_line_are_spread(spark, monkeypatch):
     assert sum(sizes.values()) > 3000 and max(sizes.values()) < 300
 
 
-def test_near_copies_form_groups(spark, odd_docs, monkeypatch):
+def test_fingerprints_are_majority_votes(odd_texts):
+    for text in [t for t in odd_texts if t and t.split() and len(t) < 10_000]:
+        words = "".join(c.lower() if c.isascii() else c for c in text).split()
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))]
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        expected = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert fingerprints.fingerprint(text) == expected
+
+
+@pytest.mark.parametrize("slice_rows", [fingerprints.SLICE_ROWS, 2])
+def test_near_copies_form_groups(spark, odd_docs, monkeypatch, slice_rows):
     monkeypatch.setattr(fingerprints, "NODE_ROWS", 16)
+    monkeypatch.setattr(fingerprints, "SLICE_ROWS", slice_rows)
     random.seed(5)
     values = [random.getrandbits(64) for _ in range(150)]
     values += [v ^ (1 << random.randrange(64)) ^ (1 << random.randrange(64)) for v in values for _ in range(2)]

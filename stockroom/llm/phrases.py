@@ -22,9 +22,14 @@ BROADCAST_ROWS = 500_000
 CONTAMINATED_SHARE = 20  # one word in so many
 
 
+def fits(df: DataFrame) -> bool:
+    """Whether a stored table is small enough for every executor to hold."""
+    return df.count() <= BROADCAST_ROWS
+
+
 def small(df: DataFrame) -> DataFrame:
     """Ask for a broadcast of a stored table if it is small enough; the planner shuffles a larger one."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    return F.broadcast(df) if fits(df) else df
 
 
 def phrase_windows(items: DataFrame, item_id: str, text: str, size: int = WINDOW_WORDS) -> DataFrame:
@@ -50,9 +55,13 @@ def positions(docs: DataFrame, id_column: str, text: str) -> DataFrame:
 
 def anchors(phrases: DataFrame, docs: DataFrame, id_column: str, text: str, count: int = ANCHORS) -> DataFrame:
     """The ``count`` rarest words of each phrase: ``phrase``, ``word``, ``offset`` and the phrase's ``length``."""
-    terms = stored(phrases.select("phrase", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word")), "terms")
+    places = F.posexplode("words").alias("offset", "word")
+    terms = stored(phrases.select("phrase", F.size("words").alias("length"), places), "terms")
     vocabulary = stored(terms.select("word").distinct(), "vocabulary")
-    times = positions(docs, id_column, text).join(small(vocabulary), "word").groupBy("word").agg(F.count(F.lit(1)).alias("times"))
+    every = positions(docs, id_column, text).select("word")
+    if fits(vocabulary):
+        every = every.join(F.broadcast(vocabulary), "word")
+    times = every.groupBy("word").agg(F.count(F.lit(1)).alias("times"))
     rarest = Window.partitionBy("phrase").orderBy("times", "word", "offset")
     ranked = terms.join(stored(times, "word-counts"), "word", "left").fillna(0, ["times"])
     # A phrase with a word that the corpus lacks can't occur.
@@ -64,22 +73,29 @@ def anchors(phrases: DataFrame, docs: DataFrame, id_column: str, text: str, coun
     )
 
 
-def postings(docs: DataFrame, id_column: str, text: str, terms: DataFrame, slop: int = 0) -> DataFrame:
+def postings(docs: DataFrame, id_column: str, text: str, terms: DataFrame, slop: int | None = None) -> DataFrame:
     """Postings of the words in ``terms``: ``word``, ``doc``, ``at``, ``around`` and the position ``around`` starts at.
 
-    ``around`` reaches as far as the longest phrase asks for at that word, and ``slop`` words further.
+    ``around`` reaches as far as the longest phrase asks for at that word. Proximity searches find the other words on
+    either side of it: with ``slop``, it reaches a phrase and ``slop`` words both ways.
+
+    A small table of words goes to all documents. With a large one, only single words and their positions are shuffled
+    to find the postings; the words around are then cut from each document in a second pass.
     """
-    reach = stored(
-        terms.groupBy("word").agg(
-            F.max("offset").alias("before"), F.max(F.col("length") - F.col("offset")).alias("after")
-        ),
-        "anchor-words",
-    )
-    first = F.greatest(F.col("at") - F.col("before") - slop, F.lit(0))
-    around = F.slice("words", first + 1, F.col("at") + F.col("after") + slop - first)
-    return positions(docs, id_column, text).join(small(reach), "word").select(
-        "word", "doc", "at", first.alias("first"), around.alias("around")
-    )
+    length, offset = F.col("length"), F.col("offset")
+    before, after = (offset, length - offset) if slop is None else (length + slop - 1, length + slop)
+    reach = stored(terms.groupBy("word").agg(F.max(before).alias("before"), F.max(after).alias("after")), "anchor-words")
+    words = positions(docs, id_column, text)
+    if fits(reach):
+        found = words.join(F.broadcast(reach), "word")
+    else:
+        places = words.select("doc", "at", "word").join(reach, "word")
+        by_doc = places.groupBy("doc").agg(F.collect_list(F.struct("at", "word", "before", "after")).alias("places"))
+        texts = docs.select(F.col(id_column).alias("doc"), F.col(text).alias("text")).join(by_doc, "doc")
+        found = texts.select("doc", plain_words(F.col("text")).alias("words"), F.inline("places"))
+    first = F.greatest(F.col("at") - F.col("before"), F.lit(0))
+    around = F.slice("words", first + 1, F.col("at") + F.col("after") - first)
+    return found.select("word", "doc", "at", first.alias("first"), around.alias("around"))
 
 
 def shifted(index: DataFrame, terms: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from stockroom.llm import licenses, phrases, quality
 from stockroom.llm.license_texts import NOTICES
 
@@ -30,7 +32,9 @@ def hits(texts, items):
         yield len(w), len(hit), sorted(found)
 
 
-def test_benchmark_passages_are_found(spark, odd_docs, odd_texts):
+@pytest.mark.parametrize("broadcast_rows", [phrases.BROADCAST_ROWS, 0])
+def test_benchmark_passages_are_found(spark, odd_docs, odd_texts, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(phrases, "BROADCAST_ROWS", broadcast_rows)
     long = " ".join(odd_texts[7].split()[5:30])
     items = [(1, long.upper()), (10, long), (2, "One!"), (3, None), (4, ""), (5, "words that no document has at all")]
     table = spark.createDataFrame(items, "item_id long, text string")
@@ -49,6 +53,16 @@ def test_words_near_each_other_are_found(spark):
     assert {(r["doc"], r["start"]) for r in phrases.proximity_matches(index, terms, known, 2).collect()} == {(1, 1)}
 
 
+def test_words_are_found_in_any_order(spark):
+    words = [f"word{i}" for i in range(13)]
+    texts = [" ".join(["start", *reversed(words), "end"]), " ".join(words[1:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = phrases.phrase_windows(spark.createDataFrame([(1, " ".join(words))], "item_id long, text string"), "item_id", "text")
+    terms = phrases.anchors(known, docs, "doc_id", "text")
+    index = phrases.postings(docs, "doc_id", "text", terms, slop=0)
+    assert [(r["doc"], r["start"]) for r in phrases.proximity_matches(index, terms, known, 0).collect()] == [(0, 1)]
+
+
 def test_licences_are_found_with_small_changes(spark, odd_docs, odd_texts):
     notices = spark.createDataFrame(NOTICES, "license string, text string")
     long = next(text for name, text in NOTICES if name == "ISC")

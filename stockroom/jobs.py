@@ -19,6 +19,7 @@ from stockroom.operators import (
     baskets,
     components,
     forecasting,
+    load_changes,
     management,
     purchasing,
     quality,
@@ -553,6 +554,22 @@ def refresh_warehouse(spark: SparkSession, root: str, runs: int = 2) -> DataFram
     return held
 
 
+def compare_loads(spark: SparkSession, root: str, before: str | None = None, after: str | None = None) -> DataFrame:
+    """Every row of the star schema that deliveries between two points in time added, removed or altered.
+
+    Without ``before``, the first load ends when the latest business day begins; without ``after``, the second has all.
+    """
+    landing = read_landing(tune(spark), root)
+    files = landing.feed_files
+    if before is None:
+        before = str(files.agg(F.max("business_date")).first()[0])
+    loads = []
+    for until in (before, after):
+        arrived = files if until is None else files.filter(F.col("delivered_at") <= F.lit(until).cast("timestamp_ntz"))
+        loads.append(load_changes.load_rows(Star(landing.replace(feed_files=arrived))))
+    return load_changes.compare_loads(*loads)
+
+
 # -- learned estimates ---------------------------------------------------------------------------
 def lead_time_prediction(spark: SparkSession, root: str) -> DataFrame:
     return forecasting.lead_time_prediction(star(spark, root).received_po)

@@ -309,6 +309,7 @@ def register_external_tables(star: Star, database: str = "stockroom", external:
 
 def publish_reports(star: Star, database: str = "stockroom_reports") -> DataFrame:
     """Write the sixteen reports, each sorted, as comma-separated text in its own table folder."""
+    star.keep_products()
     views = {"daily_stock": star.daily_stock, "received_po": star.received_po, "sent_po": star.sent_po}
     return publish_views(star.landing.feed_files.sparkSession, views, database)
 
@@ -329,16 +330,11 @@ def publish_report(spark: SparkSession, name: str, report: DataFrame, database:
 def publish_views(spark: SparkSession, views: dict[str, DataFrame], database: str) -> DataFrame:
     """Write every report of the set from the three wide views."""
     ensure_database(spark, database)
-    # Every view feeds several reports; keep each for the length of the job.
-    for df in views.values():
-        df.persist(StorageLevel.MEMORY_AND_DISK)
+    # Every view feeds several reports.
+    views = {name: stored(df, name) for name, df in views.items()}
     rows = []
-    try:
-        for name, (view, build) in reports.REPORTS.items():
-            table = table_name(database, name)
-            write_report(build(views[view]), table)
-            rows.append((name, spark.table(table).count()))
-    finally:
-        for df in views.values():
-            df.unpersist()
+    for name, (view, build) in reports.REPORTS.items():
+        table = table_name(database, name)
+        write_report(build(views[view]), table)
+        rows.append((name, spark.table(table).count()))
     return spark.createDataFrame(rows, "ReportName string, Rows bigint")

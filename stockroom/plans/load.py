@@ -132,31 +132,25 @@ def load_star_schema(star: Star, database: str = "stockroom", on_error: str = "q
 
     With ``on_error='fail'`` nothing is written when any row is rejected.
     The cleaned product and order lines feed several tables, so they are
-    persisted for the duration of the load and released at the end.
+    stored first, and so are the rejected lines, which are counted and written.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
     spark = star.landing.feed_files.sparkSession
-    shared = [star.accepted_snapshots, star.sent.accepted, star.received.accepted]
-    for df in shared:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rejected = quarantine(star)
-        reject_counts = {name: df.count() for name, df in rejected.items()}
-        reject_counts["dim_product"] = reject_counts["fact_daily_stock"]
-        reject_counts["dim_date"] = 0
-        if on_error == "fail" and any(reject_counts.values()):
-            raise LoadRejected(f"rejected input rows per table: {reject_counts}")
-        ensure_database(spark, database)
-        for name in STAR_TABLES:
-            write_star_table(star.table(name), database, name)
-        quarantine_rows = None
-        for df in rejected.values():
-            quarantine_rows = df if quarantine_rows is None else quarantine_rows.unionByName(df)
-        quarantine_rows.write.mode("overwrite").saveAsTable(table_name(database, "quarantine"))
-    finally:
-        for df in shared:
-            df.unpersist()
+    rejected = {name: stored(df, f"rejected-{name}") for name, df in quarantine(star).items()}
+    reject_counts = {name: df.count() for name, df in rejected.items()}
+    reject_counts["dim_product"] = reject_counts["fact_daily_stock"]
+    reject_counts["dim_date"] = 0
+    if on_error == "fail" and any(reject_counts.values()):
+        raise LoadRejected(f"rejected input rows per table: {reject_counts}")
+    star.keep_lines()
+    ensure_database(spark, database)
+    for name in STAR_TABLES:
+        write_star_table(star.table(name), database, name)
+    quarantine_rows = None
+    for df in rejected.values():
+        quarantine_rows = df if quarantine_rows is None else quarantine_rows.unionByName(df)
+    quarantine_rows.write.mode("overwrite").saveAsTable(table_name(database, "quarantine"))
     written = [(name, spark.table(table_name(database, name)).count(), reject_counts[name]) for name in STAR_TABLES]
     schema = T.StructType(
         [

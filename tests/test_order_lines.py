@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from stockroom.operators.baskets import products_ordered_together
+from stockroom.operators.baskets import _with_one_more, products_ordered_together
 from stockroom.operators.product_history import VERSIONED
 from stockroom.operators.settlement import settle_purchase_orders
 from stockroom.operators.suggestions import suggest_reference_corrections
@@ -113,3 +113,9 @@ def test_joint_purchases_equal_direct_counts(spark):
                     expected[skus] = (whole, whole / sum(bool(set(skus) & held) for held in orders.values()))
         found = products_ordered_together(sent, least).collect()
         assert {tuple(r[0]): tuple(r[1:]) for r in found} == expected
+
+
+def test_sets_of_an_order_grow_by_one_product_from_frequent_sets_only(spark):
+    held = [("PO1", ["A", "B"]), ("PO1", ["A", "C"]), ("PO1", ["B", "D"]), ("PO2", ["A", "D"]), ("PO2", ["A", "B"])]
+    larger = _with_one_more(spark.createDataFrame(held, "PurchaseOrderCode string, SKUs array<string>"))
+    assert sorted(map(tuple, larger.collect())) == [("PO1", ["A", "B", "C"]), ("PO2", ["A", "B", "D"])]

@@ -32,3 +32,12 @@ def test_lines_that_differ_only_in_where_a_value_stands_contradict_each_other(sp
     assert sorted((r.SKU, r.FileId, r.Rules) for r in cleaned.rejects.collect()) == [
         ("A2", 1, ["duplicate_key"]), ("A2", 2, ["duplicate_key"])
     ]
+
+
+def test_stored_stock_lines_name_the_products_of_order_lines(spark, data_dir):
+    star = jobs.star(spark, f"{data_dir}/sf0.001")
+    expected = sorted(map(tuple, star.order_products.collect()))
+    star.keep_stock()
+    assert sorted(map(tuple, star.order_products.collect())) == expected
+    plan = star.sent.accepted._jdf.queryExecution().optimizedPlan().toString()
+    assert "current_stock_level" not in plan

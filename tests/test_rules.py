@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from stockroom.functions.calendar import calendar_columns
-from stockroom.functions.parsing import day_first_date, digits_int, money
+from stockroom.functions.parsing import breaks_any, day_first_date, digits_int, money, rule_list
 from stockroom.operators.products import clean_product_snapshots
 from stockroom.operators.suppliers import conform_supplier_names, master_names
 from stockroom.sources.landing import PRODUCT_COLUMNS
@@ -161,3 +161,14 @@ def test_feed_files_keep_awkward_values_and_mid_file_headers(spark, tmp_path):
         back = read_feed(spark, "sent_order_lines", folder, sep=sep, columns=columns).drop("source_file")
         got = sorted(tuple("" if v is None else v for v in r) for r in back.collect())
         assert got == sorted(tuple("" if v is None else v for v in r) for r in rows)
+
+
+def test_rules_are_named_without_functions_that_keep_lines_from_being_compiled(spark, capsys):
+    number = F.col("id")
+    rules = {"zero": number == 0, "even": number % 2 == 0, "unknown": F.when(number == 3, F.lit(True))}
+    named = spark.range(4).select("id", rule_list(rules).alias("Rules"), breaks_any(rules).alias("broken"))
+    named.explain()
+    assert "lambda" not in capsys.readouterr().out
+    assert {r["id"]: (r["Rules"], r["broken"]) for r in named.collect()} == {
+        0: (["even", "zero"], True), 1: ([], False), 2: (["even"], True), 3: (["unknown"], True)
+    }

@@ -32,6 +32,11 @@ def test_lines_that_differ_only_in_where_a_value_stands_contradict_each_other(sp
     assert sorted((r.SKU, r.FileId, r.Rules) for r in cleaned.rejects.collect()) == [
         ("A2", 1, ["duplicate_key"]), ("A2", 2, ["duplicate_key"])
     ]
+    kept = cleaned.kept("CurrentStockLevel")
+    assert [tuple(r) for r in kept.accepted.select("SKU", "CurrentStockLevel").collect()] == [("A1", 3)]
+    assert sorted(map(tuple, kept.rejects.collect())) == sorted(map(tuple, cleaned.rejects.collect()))
+    # The contradicted pairs come from the stored rows; the lines are not judged again for them.
+    assert "Aggregate" not in kept.contradicted._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_stored_stock_lines_name_the_products_of_order_lines(spark, data_dir):

@@ -134,20 +134,21 @@ def store_rejects(rejects: DataFrame, name: str, database: str = "stockroom") ->
 def load_star_schema(star: Star, database: str = "stockroom", on_error: str = "quarantine") -> DataFrame:
     """Validate every rule, then write the seven star tables and the quarantine table.
 
-    With ``on_error='fail'`` nothing is written when any row is rejected.
-    The cleaned product and order lines feed several tables, so they are
-    stored first, and so are the rejected lines, which are counted and written.
+    With ``on_error='fail'`` no table is written when any row is rejected.
+    The cleaned product and order lines feed several tables, and rejected order
+    lines are found by the products, so all these are stored first; so are the
+    rejected lines, which are counted and written.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
     spark = star.landing.feed_files.sparkSession
+    star.keep_lines()
     rejected = {name: stored(df, f"rejected-{name}") for name, df in quarantine(star).items()}
     reject_counts = {name: df.count() for name, df in rejected.items()}
     reject_counts["dim_product"] = reject_counts["fact_daily_stock"]
     reject_counts["dim_date"] = 0
     if on_error == "fail" and any(reject_counts.values()):
         raise LoadRejected(f"rejected input rows per table: {reject_counts}")
-    star.keep_lines()
     ensure_database(spark, database)
     for name in STAR_TABLES:
         write_star_table(star.table(name), database, name)

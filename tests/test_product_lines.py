@@ -46,3 +46,10 @@ def test_stored_stock_lines_name_the_products_of_order_lines(spark, data_dir):
     assert sorted(map(tuple, star.order_products.collect())) == expected
     plan = star.sent.accepted._jdf.queryExecution().optimizedPlan().toString()
     assert "current_stock_level" not in plan
+
+
+def test_a_load_that_keeps_lines_reads_the_product_feed_no_more_for_order_lines(spark, data_dir):
+    star = jobs.star(spark, f"{data_dir}/sf0.001")
+    star.keep_lines()
+    for lines in (star.sent.rejects, star.received.rejects, star.products):
+        assert "current_stock_level" not in lines._jdf.queryExecution().optimizedPlan().toString()

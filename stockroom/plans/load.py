@@ -80,31 +80,24 @@ def _raw_json(df: DataFrame, keep: set[str]) -> DataFrame:
     return df.select(*keep, F.to_json(F.struct(*raw)).alias("RawValues"))
 
 
+#: Rejected input rows of each star table that has any of its own. Product lines are judged as soon as theirs are asked for.
+REJECTS = {
+    "dim_supplier": lambda star: star.supplier_rejects.withColumnRenamed("file_id", "FileId"),
+    "dim_location": lambda star: star.location_build.rejects.withColumn("FileId", F.lit(None).cast("bigint")),
+    "fact_daily_stock": lambda star: star.snapshots.rejects,
+    "fact_sent_purchase_orders": lambda star: star.sent.rejects,
+    "fact_received_purchase_orders": lambda star: star.received.rejects,
+}
+
+
+def rejected_rows(star: Star, name: str) -> DataFrame:
+    """Rejected input rows of one star table, with rule names and raw values."""
+    return _raw_json(REJECTS[name](star).withColumn("TableName", F.lit(name)), {"TableName", "FileId", "Rules"})
+
+
 def quarantine(star: Star) -> dict[str, DataFrame]:
     """Rejected input rows per star table, with rule names and raw values."""
-    product = _raw_json(star.snapshots.rejects.withColumn("TableName", F.lit("fact_daily_stock")),
-                        {"TableName", "FileId", "Rules"})
-    sent = _raw_json(star.sent.rejects.withColumn("TableName", F.lit("fact_sent_purchase_orders")),
-                     {"TableName", "FileId", "Rules"})
-    received = _raw_json(star.received.rejects.withColumn("TableName", F.lit("fact_received_purchase_orders")),
-                         {"TableName", "FileId", "Rules"})
-    supplier = _raw_json(
-        star.supplier_rejects.withColumnRenamed("file_id", "FileId").withColumn("TableName", F.lit("dim_supplier")),
-        {"TableName", "FileId", "Rules"},
-    )
-    location = _raw_json(
-        star.location_build.rejects.withColumn("FileId", F.lit(None).cast("bigint")).withColumn(
-            "TableName", F.lit("dim_location")
-        ),
-        {"TableName", "FileId", "Rules"},
-    )
-    return {
-        "dim_supplier": supplier,
-        "dim_location": location,
-        "fact_daily_stock": product,
-        "fact_sent_purchase_orders": sent,
-        "fact_received_purchase_orders": received,
-    }
+    return {name: rejected_rows(star, name) for name in REJECTS}
 
 
 def build_table(star: Star, name: str, database: str = "stockroom") -> DataFrame:
@@ -116,9 +109,8 @@ def build_table(star: Star, name: str, database: str = "stockroom") -> DataFrame
     elif name == "dim_date":
         star.keep_order_products()
     write_star_table(star.table(name), database, name)
-    rejected = quarantine(star).get(name)
-    if rejected is not None:
-        store_rejects(rejected, name, database)
+    if name in REJECTS:
+        store_rejects(rejected_rows(star, name), name, database)
     return stored_table(spark, database, name)
 
 

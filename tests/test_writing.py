@@ -9,7 +9,7 @@ import os
 import pytest
 
 from stockroom import jobs
-from stockroom.plans.load import LoadRejected, load_star_schema, table_location
+from stockroom.plans.load import LoadRejected, build_table, load_star_schema, table_location
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +46,9 @@ def test_published_reports_are_written_in_report_order(spark, root):
                 rows.extend(csv.reader(handle))
         assert len(rows) == published[name]
         assert rows == sorted(rows, key=key)
+
+
+def test_building_a_table_judges_no_lines_of_other_tables(spark, root):
+    star = jobs.star(spark, root)
+    build_table(star, "dim_location", "build_one_test")
+    assert "snapshots" not in vars(star) and "received" not in vars(star)

@@ -53,3 +53,11 @@ def test_a_load_that_keeps_lines_reads_the_product_feed_no_more_for_order_lines(
     star.keep_lines()
     for lines in (star.sent.rejects, star.received.rejects, star.products):
         assert "current_stock_level" not in lines._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_products_kept_for_order_lines_move_no_other_attributes(spark, data_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr("stockroom.plans.star.stored", lambda df, name: plans.append(df) or df)
+    jobs.star(spark, f"{data_dir}/sf0.001").keep_order_products()
+    plan = plans[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "first(Brand" in plan and "first(Description" not in plan

@@ -104,9 +104,7 @@ def build_table(star: Star, name: str, database: str = "stockroom") -> DataFrame
     """Write one star table and the input rows it rejects (``rejected_<name>``); return the stored rows."""
     spark = star.landing.feed_files.sparkSession
     ensure_database(spark, database)
-    if name in ("fact_sent_purchase_orders", "fact_received_purchase_orders"):
-        star.keep_products()
-    elif name == "dim_date":
+    if name in ("dim_date", "fact_sent_purchase_orders", "fact_received_purchase_orders"):
         star.keep_order_products()
     write_star_table(star.table(name), database, name)
     if name in REJECTS:

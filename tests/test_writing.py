@@ -52,3 +52,9 @@ def test_building_a_table_judges_no_lines_of_other_tables(spark, root):
     star = jobs.star(spark, root)
     build_table(star, "dim_location", "build_one_test")
     assert "snapshots" not in vars(star) and "received" not in vars(star)
+
+
+def test_order_facts_number_products_without_building_their_dimension(spark, root):
+    star = jobs.star(spark, root)
+    build_table(star, "fact_sent_purchase_orders", "build_fact_test")
+    assert "dim_product" not in vars(star) and "products" not in vars(star)
